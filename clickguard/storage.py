@@ -14,6 +14,7 @@ through Spark jobs.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,11 +46,22 @@ def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
 
 
+# File systems are looked up once per (session, scheme and authority); every
+# call through the Java gateway costs a round trip.
+_FS_CACHE: dict = {}
+_SCHEME = re.compile(r"^([a-zA-Z][\w+.-]*):(//[^/]*)?")
+
+
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = _jvm(spark)
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
+    m = _SCHEME.match(path)
+    key = (id(spark.sparkContext), m.group(0) if m else "")
+    cached = _FS_CACHE.get(key)
+    if cached is None:
+        path_class = _jvm(spark).org.apache.hadoop.fs.Path
+        fs = path_class(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        cached = _FS_CACHE[key] = (path_class, fs)
+    path_class, fs = cached
+    return fs, path_class(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -62,7 +74,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    return sorted(str(s.getPath().toString()).rsplit("/", 1)[-1] for s in fs.listStatus(jpath))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -70,9 +82,10 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, path)
     out = []
     for s in fs.listStatus(jpath):
-        name = str(s.getPath().getName())
-        if s.isFile() and not name.startswith(("_", ".")):
-            out.append(str(s.getPath().toString()))
+        full = str(s.getPath().toString())
+        name = full.rsplit("/", 1)[-1]
+        if not name.startswith(("_", ".")) and s.isFile():
+            out.append(full)
     return sorted(out)
 
 
@@ -97,7 +110,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs_and_path(spark, src)
-    jdst = _jvm(spark).org.apache.hadoop.fs.Path(dst)
+    _, jdst = _fs_and_path(spark, dst)
     parent = jdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
