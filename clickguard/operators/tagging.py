@@ -59,8 +59,9 @@ def tag_with_history(
     ``ceil(ban_seconds / bucket_seconds) + 1`` slices.
     """
     cols = events.columns
-    micros = F.unix_micros(F.col("_t"))
-    bucket_us = bucket_seconds * 1_000_000
+    w_us = bucket_seconds * 1_000_000
+    # Exact integer floor division, also for times far from the epoch.
+    bucket = F.expr(f"(unix_micros(_t) - pmod(unix_micros(_t), {w_us}L)) div {w_us}L")
     reach = math.ceil(ban_seconds / bucket_seconds) + 1
 
     ev = events.select(
@@ -69,13 +70,13 @@ def tag_with_history(
         F.col(time_column).alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("timestamp").alias("_ban"),
-    ).withColumn("_bucket", F.floor(micros / F.lit(bucket_us)))
+    ).withColumn("_bucket", bucket)
 
     bn = (
         bans.where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
         .select(F.col("ip").alias("_ip"), F.col("event_time").alias("_t"))
         .dropDuplicates()
-        .withColumn("_first", F.floor(micros / F.lit(bucket_us)))
+        .withColumn("_first", bucket)
         .select(
             F.lit(None).cast(ev.schema["_row"].dataType).alias("_row"),
             "_ip",

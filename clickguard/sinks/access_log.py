@@ -19,7 +19,13 @@ from clickguard.schemas import ACCESS_LOG_KEY, ACCESS_LOG_SCHEMA, conform
 from clickguard.sinks.versioned import TableExistsError, VersionedTable
 
 _PART = "dt"
-_ORDER = [F.col(_PART), F.col("ip"), F.col("event_time").desc(), F.col("url")]
+
+
+def _order() -> list:
+    """File order: by date, address, newest first, then URL."""
+    return [F.col(_PART), F.col("ip"), F.col("event_time").desc(), F.col("url")]
+
+
 _COLS = [f.name for f in ACCESS_LOG_SCHEMA.fields]
 
 
@@ -73,7 +79,7 @@ class AccessLog:
         if mode not in ("errorifexists", "error", "ignore", "overwrite"):
             raise ValueError(f"unsupported save mode {mode!r}")
         data = conform(rows, ACCESS_LOG_SCHEMA).withColumn(_PART, _event_date(F.col("event_time")))
-        self.table.commit(data, None, replace_all=True, sort_by=_ORDER, cluster_by=[_PART, "ip"])
+        self.table.commit(data, None, replace_all=True, sort_by=_order(), cluster_by=[_PART, "ip"])
         return True
 
     def scan(self, ip: str | None = None, start=None, end=None) -> DataFrame:
@@ -125,7 +131,7 @@ class AccessLog:
                 touched,
                 writer=writer,
                 batch_id=batch_id,
-                sort_by=_ORDER,
+                sort_by=_order(),
                 cluster_by=[_PART, "ip"],
             )
         finally:

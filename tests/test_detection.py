@@ -10,10 +10,11 @@ from tests.helpers import BASE, burst_scenario, clicks
 
 def _windows(df):
     return sorted(
-        (r.num_of_requests, r.is_bot, int(r.s) - BASE, int(r.e) - BASE)
+        ((r.num_of_requests, r.is_bot, int(r.s) - BASE, int(r.e) - BASE)
         for r in df.select(
             "num_of_requests", "is_bot", F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e")
-        ).collect()
+        ).collect()),
+        key=lambda w: w[2],
     )
 
 

@@ -18,8 +18,9 @@ def _log_rows(spark, rows):
 
 def _content(df):
     return sorted(
-        (r.ip, r.event_type, r.t, r.url, r.is_bot)
-        for r in df.select("ip", "event_type", F.unix_micros("event_time").alias("t"), "url", "is_bot").collect()
+        ((r.ip, r.event_type, r.t, r.url, r.is_bot)
+         for r in df.select("ip", "event_type", F.unix_micros("event_time").alias("t"), "url", "is_bot").collect()),
+        key=repr,
     )
 
 
@@ -80,7 +81,8 @@ def test_ban_list_upsert_is_idempotent(spark):
     assert again == first
     bl.upsert(bans(spark, [("a", 20)]))
     assert {r.ip: r.t for r in bl.entries().select("ip", F.unix_seconds("event_time").alias("t")).collect()}["a"] == 30
-    live = bl.scan(ts(615))
+    # Entries live 600 s from creation: a was created at 10, b at 5.
+    live = bl.scan(ts(607))
     assert sorted(r.ip for r in live.collect()) == ["a"]
 
 

@@ -14,6 +14,9 @@ from clickguard.streaming.late import read_late_report, start_late_report
 from clickguard.streaming.tagging import history_tagged_stream
 
 FAR = 9_000_000_000_000
+# Clicks are laid out from a recent instant: Spark's first watermark is the
+# epoch itself, so a click at second 0 would count as late.
+T0 = 1_772_400_000
 
 
 def _write_file(root, name, times, ip="a", mtime=None):
@@ -49,14 +52,14 @@ def test_late_rows_are_dropped(spark):
     folder = _local(spark, "test_late")
     landing = f"{folder}/landing"
     base = 1_700_000_000
-    for i, times in enumerate([[1], [200], [2], [3, 4], [205], [FAR]]):
+    for i, times in enumerate([[T0 + 1], [T0 + 200], [T0 + 2], [T0 + 3, T0 + 4], [T0 + 205], [FAR]]):
         _write_file(landing, f"f{i}.json", times, mtime=base + i * 10)
     counts = stream_window_counts(click_file_stream(spark, landing, max_files_per_batch=1))
     late_events = click_file_stream(spark, landing, max_files_per_batch=1, with_position=True)
     q1 = write_counts(counts, f"{folder}/out", f"{folder}/chk")
     q2 = start_late_report(spark, late_events, f"{folder}/late", f"{folder}/chk2")
     _run([q1, q2])
-    got = {(s, n) for ip, s, n in _counts(spark.read.parquet(f"{folder}/out")) if s < FAR - 100}
+    got = {(s - T0, n) for ip, s, n in _counts(spark.read.parquet(f"{folder}/out")) if s < FAR - 100}
     assert (0, 2) in got and (200, 2) in got
     late = read_late_report(spark, f"{folder}/late", "file_path string").collect()
     assert sorted(r.file_path for r in late) == ["f3.json", "f3.json"]
@@ -67,7 +70,7 @@ def test_stream_without_late_rows_equals_batch(spark):
     landing = f"{folder}/landing"
     base = 1_700_000_000
     for i in range(4):
-        times = [1000 * i + k * 0.3 for k in range(25)] + [1000 * i + 500]
+        times = [T0 + 1000 * i + k // 5 for k in range(25)] + [T0 + 1000 * i + 500]
         _write_file(landing, f"f{i}.json", times, ip="b" if i % 2 else "a", mtime=base + i)
     _write_file(landing, "z.json", [FAR], ip="flush", mtime=base + 100)
     counts = stream_window_counts(click_file_stream(spark, landing, max_files_per_batch=1))
@@ -92,7 +95,7 @@ def test_update_mode_keeps_latest(spark):
     folder = _local(spark, "test_update")
     landing = f"{folder}/landing"
     for i in range(3):
-        _write_file(landing, f"f{i}.json", [5 + 0.1 * k for k in range(8)], mtime=1_700_000_000 + i)
+        _write_file(landing, f"f{i}.json", [T0 + 5] * 8, mtime=1_700_000_000 + i)
     counts = stream_window_counts(click_file_stream(spark, landing, max_files_per_batch=1))
     _run([write_counts(counts, f"{folder}/out", f"{folder}/chk", "update")])
     updates = spark.read.parquet(f"{folder}/out")
