@@ -2,6 +2,7 @@
 
 from clickguard.functions.payload import (
     clean_key,
+    explode_click,
     lenient_payload,
     parse_click,
     strict_click,
@@ -11,6 +12,7 @@ from clickguard.functions.bans import ban_covers, epoch_second
 
 __all__ = [
     "clean_key",
+    "explode_click",
     "lenient_payload",
     "parse_click",
     "strict_click",

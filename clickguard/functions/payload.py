@@ -67,6 +67,16 @@ def strict_click(text: Column | str) -> Column:
     return F.from_json(inner, WIRE_SCHEMA)
 
 
+def explode_click(parsed: Column | str) -> Column:
+    """Generator spreading a parsed wire struct into ``url, ip, event_time, type``.
+
+    Exactly one row per input row, all nulls for a null struct.  Going
+    through a one-element generator keeps Spark from splitting the parse
+    into one ``from_json`` per field, so each payload is parsed once.
+    """
+    return F.inline(F.array(_col(parsed)))
+
+
 def wire_to_event_columns(parsed: Column | str) -> list[Column]:
     """Flatten a parsed wire struct into the event columns, renaming ``type``."""
     p = _col(parsed)

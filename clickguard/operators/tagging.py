@@ -25,18 +25,39 @@ from pyspark.sql import functions as F
 from clickguard.functions.bans import ban_covers
 
 
+# Largest ban table shipped whole to every task; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is exact (one small job over a table that is already small
+    when the bound holds), so nothing unbounded is ever broadcast.  Larger
+    tables join by shuffle, where adaptive execution splits skewed keys.
+    """
+    limited = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if limited <= max_rows else df
+
+
 def tag_with_bans(
     events: DataFrame,
     bans: DataFrame,
     ban_seconds: int = 600,
     time_column: str = "event_time",
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Left outer join of events to bans on ``ip``; adds ``is_bot``.
 
     ``bans`` needs ``ip`` and ``event_time`` (the ban start).  All event
-    columns come back unchanged and in order, followed by ``is_bot``.
+    columns come back unchanged and in order, followed by ``is_bot``.  With
+    ``broadcast_max_rows`` the ban table is broadcast when its row count is
+    within that bound (see :func:`bounded_broadcast`); a stored ban list
+    holds one row per address, so this avoids shuffling the events at all.
     """
     b = bans.select(F.col("ip").alias("_ban_ip"), F.col("event_time").alias("_ban_start"))
+    if broadcast_max_rows is not None:
+        b = bounded_broadcast(b, broadcast_max_rows)
     joined = events.join(b, events["ip"] == b["_ban_ip"], "left")
     flag = ban_covers(F.col(time_column), F.col("_ban_start"), ban_seconds)
     return joined.select(*[events[c] for c in events.columns], flag.alias("is_bot"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickguard.config import DEFAULT_RULE, TEST_RULE
 from clickguard.operators.detection import detections, window_counts
-from clickguard.operators.tagging import tag_with_bans, tag_with_history
+from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans, tag_with_history
 from clickguard.plans.common import DEFAULT_AS_OF
 from clickguard.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def tag_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Left outer join of click_log to every stored ban on ip, with the coverage flag."""
     clicks = read_table(spark, sf_dir, "click_log")
     bans = read_table(spark, sf_dir, "ban_entries").select("ip", "event_time")
-    return tag_with_bans(clicks, bans, DEFAULT_RULE.ban_seconds)
+    return tag_with_bans(clicks, bans, DEFAULT_RULE.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
 
 
 def tag_live_bans(spark: SparkSession, sf_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -43,7 +43,9 @@ def tag_live_bans(spark: SparkSession, sf_dir: str, as_of=DEFAULT_AS_OF) -> Data
     from clickguard.plans.stores import ban_list_scan
 
     clicks = read_table(spark, sf_dir, "click_log")
-    return tag_with_bans(clicks, ban_list_scan(spark, sf_dir, as_of), DEFAULT_RULE.ban_seconds)
+    return tag_with_bans(
+        clicks, ban_list_scan(spark, sf_dir, as_of), DEFAULT_RULE.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS
+    )
 
 
 def _history(spark: SparkSession, sf_dir: str, rule) -> DataFrame:

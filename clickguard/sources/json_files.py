@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.functions.payload import parse_click, wire_to_event_columns
+from clickguard.functions.payload import explode_click, parse_click
 from clickguard.storage import qualified
 
 _BLANK = r"^[ \t\r\n]*$"
@@ -28,8 +28,8 @@ def decode_lines(lines: DataFrame, line_column: str = "line", keep: tuple[str, .
     parsed = parse_click(F.col(line_column))
     return (
         lines.where(~F.col(line_column).rlike(_BLANK))
-        .select(*keep, F.struct(*wire_to_event_columns(parsed)).alias("_e"))
-        .select(*keep, "_e.*")
+        .select(*keep, explode_click(parsed))
+        .withColumnRenamed("type", "event_type")
     )
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.payload import (
     clean_key,
+    explode_click,
     lenient_payload,
     parse_click,
     strict_click,
-    wire_to_event_columns,
 )
 from clickguard.schemas import MESSAGE_SCHEMA
 
@@ -107,9 +107,7 @@ def decode_messages(
     """
     text = F.col("value").cast("string")
     parsed = strict_click(text) if strict else parse_click(lenient_payload(text))
-    return messages.select(*keep, F.struct(*wire_to_event_columns(parsed)).alias("_e")).select(
-        *keep, "_e.*"
-    )
+    return messages.select(*keep, explode_click(parsed)).withColumnRenamed("type", "event_type")
 
 
 def payload_view(messages: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickguard.config import DEFAULT_RULE, DetectionRule
 from clickguard.operators.detection import detections
 from clickguard.operators.quality import split_rejects
-from clickguard.operators.tagging import tag_with_bans
+from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans
 from clickguard.schemas import ACCESS_LOG_SCHEMA, BAN_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
@@ -106,7 +106,7 @@ def start_stop_bot(
         def put(batch: DataFrame, batch_id: int) -> None:
             accepted, rejected = split_rejects(batch)
             rejected.write.mode("overwrite").parquet(f"{layout.rejects}/batch={batch_id}")
-            tagged = tag_with_bans(accepted, bans.scan(), rule.ban_seconds)
+            tagged = tag_with_bans(accepted, bans.scan(), rule.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
             rows = tagged.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
             # A click matched by several stored bans is covered if any covers it.
             rows = conform(rows, ACCESS_LOG_SCHEMA)

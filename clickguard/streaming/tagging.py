@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
-from clickguard.operators.tagging import tag_with_bans
+from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans
 
 
 def start_store_tagging(
@@ -40,7 +40,7 @@ def start_store_tagging(
     """
 
     def put(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_with_bans(batch, read_bans(), ban_seconds)
+        tagged = tag_with_bans(batch, read_bans(), ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
         tagged.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     w = events.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint)

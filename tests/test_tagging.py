@@ -73,3 +73,21 @@ def test_queries_match_reference_sql(spark, small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(plans.tag_events(spark, folder), con, plans.TAG_EVENTS_SQL)
         assert_same_rows(plans.tag_history(spark, folder), con, plans.TAG_HISTORY_SQL)
+
+
+def test_ban_table_broadcast_only_within_bound(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ev = clicks(spark, [("u", "a", "click", 25)])
+        b = bans(spark, [("a", 10), ("b", 20)])
+        small = tag_with_bans(ev, b, broadcast_max_rows=2)
+        big = tag_with_bans(ev, b, broadcast_max_rows=1)
+        small.explain()
+        small_plan = capsys.readouterr().out
+        big.explain()
+        big_plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in small_plan
+        assert "BroadcastHashJoin" not in big_plan
+        assert _flags(small) == _flags(big) == [True]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
