@@ -3,7 +3,9 @@
 * :func:`start_stop_bot` - the main job.  Query one counts clicks per window
   and writes the detections to an exactly-once Parquet folder; query two
   merges newly arrived detections into the ban list every 10 seconds; query
-  three tags clicks and upserts them into the access log.  With
+  three tags clicks and appends them to an exactly-once folder; query four
+  upserts newly arrived tagged clicks into the access log every 10 seconds,
+  so the cost of a merge is shared by all micro-batches of the period.  With
   ``tagging="store"`` the clicks are tagged against the ban list as stored
   when their micro-batch runs (fast, but racing with detection, and late
   clicks are logged too); with ``tagging="history"`` they are tagged against
@@ -27,23 +29,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
 from clickguard.operators.detection import detections
-from clickguard.operators.quality import split_rejects
 from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans
 from clickguard.schemas import ACCESS_LOG_SCHEMA, BAN_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
 from clickguard.sinks.console import preview
+from clickguard.storage import mkdirs
 from clickguard.streaming.counts import stream_window_counts
 from clickguard.streaming.tagging import history_tagged_stream
 
 
 @dataclass(frozen=True)
 class StopBotLayout:
-    """Folders of the main job: stores, detections, rejects and checkpoints."""
+    """Folders of the main job: stores, intermediate folders and checkpoints."""
 
     ban_list: str
     access_log: str
     detections: str
+    tagged: str
     rejects: str
     checkpoints: str
 
@@ -53,6 +56,7 @@ class StopBotLayout:
             f"{folder}/ban_list",
             f"{folder}/access_log",
             f"{folder}/detections",
+            f"{folder}/tagged",
             f"{folder}/rejects",
             f"{folder}/checkpoints",
         )
@@ -76,12 +80,66 @@ def start_ban_list_feed(
     spark: SparkSession, layout: StopBotLayout, rule: DetectionRule = DEFAULT_RULE, trigger: str = "10 seconds"
 ) -> StreamingQuery:
     """Merge newly written detections into the ban list every ``trigger``."""
+    mkdirs(spark, layout.detections)
     dets = spark.readStream.schema(BAN_SCHEMA).parquet(layout.detections)
     return BanList(spark, layout.ban_list, rule.ttl_seconds).write_stream(
         dets, f"{layout.checkpoints}/ban_list", trigger=trigger
     )
 
 
+def start_access_log_feed(
+    spark: SparkSession, layout: StopBotLayout, trigger: str = "10 seconds"
+) -> StreamingQuery:
+    """Upsert newly written tagged clicks into the access log every ``trigger``.
+
+    Rows missing a key field go to the rejects folder.
+    """
+    rows = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(layout.tagged)
+    return AccessLog(spark, layout.access_log).write_stream(
+        rows,
+        f"{layout.checkpoints}/access_log",
+        rejects_path=layout.rejects,
+        trigger=trigger,
+        name="stop_bot",
+    )
+
+
+def start_tagging(
+    spark: SparkSession,
+    events: DataFrame,
+    layout: StopBotLayout,
+    tagging: str = "store",
+    id_columns: tuple[str, ...] = ("partition", "offset"),
+    rule: DetectionRule = DEFAULT_RULE,
+) -> StreamingQuery:
+    """Tag clicks and append them, as access-log rows, to ``layout.tagged``."""
+    if tagging == "store":
+        bans = BanList(spark, layout.ban_list, rule.ttl_seconds)
+
+        def put(batch: DataFrame, batch_id: int) -> None:
+            tagged = tag_with_bans(batch, bans.scan(), rule.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
+            # The stored list holds one row per address; no ban means not a bot.
+            rows = conform(tagged.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False))), ACCESS_LOG_SCHEMA)
+            # A plain folder name, so the feed sees no partition column.
+            rows.write.mode("overwrite").parquet(f"{layout.tagged}/batch-{batch_id:012d}")
+
+        return (
+            events.writeStream.foreachBatch(put)
+            .option("checkpointLocation", f"{layout.checkpoints}/tagging")
+            .start()
+        )
+    if tagging == "history":
+        tagged = conform(history_tagged_stream(events, id_columns, rule), ACCESS_LOG_SCHEMA)
+        return (
+            tagged.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", layout.tagged)
+            .option("checkpointLocation", f"{layout.checkpoints}/tagging")
+            .start()
+        )
+    raise ValueError("tagging must be 'store' or 'history'")
+
+
 def start_stop_bot(
     spark: SparkSession,
     events: DataFrame,
@@ -90,44 +148,22 @@ def start_stop_bot(
     id_columns: tuple[str, ...] = ("partition", "offset"),
     rule: DetectionRule = DEFAULT_RULE,
     ban_trigger: str = "10 seconds",
+    log_trigger: str = "10 seconds",
 ) -> list[StreamingQuery]:
     """Start the main job's queries over the click stream ``events``.
 
     The stores must exist.  For ``tagging="history"`` ``events`` must carry
     ``id_columns`` identifying each click.  Returns the started queries:
-    detection, ban-list feed and logging.
+    detection, ban-list feed, tagging and access-log feed.
     """
+    # The feeds watch the intermediate folders, which must exist when they start.
+    for path in (layout.detections, layout.tagged):
+        mkdirs(spark, path)
     detection = start_detection(events, layout, rule)
-    feed = start_ban_list_feed(spark, layout, rule, ban_trigger)
-    log = AccessLog(spark, layout.access_log)
-    if tagging == "store":
-        bans = BanList(spark, layout.ban_list, rule.ttl_seconds)
-
-        def put(batch: DataFrame, batch_id: int) -> None:
-            accepted, rejected = split_rejects(batch)
-            rejected.write.mode("overwrite").parquet(f"{layout.rejects}/batch={batch_id}")
-            tagged = tag_with_bans(accepted, bans.scan(), rule.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
-            rows = tagged.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
-            # A click matched by several stored bans is covered if any covers it.
-            rows = conform(rows, ACCESS_LOG_SCHEMA)
-            log.upsert(rows, batch_id=batch_id, writer="stop_bot")
-
-        logging = (
-            events.writeStream.foreachBatch(put)
-            .option("checkpointLocation", f"{layout.checkpoints}/access_log")
-            .start()
-        )
-    elif tagging == "history":
-        tagged = history_tagged_stream(events, id_columns, rule)
-        logging = log.write_stream(
-            conform(tagged, ACCESS_LOG_SCHEMA),
-            f"{layout.checkpoints}/access_log",
-            rejects_path=layout.rejects,
-            name="stop_bot",
-        )
-    else:
-        raise ValueError("tagging must be 'store' or 'history'")
-    return [detection, feed, logging]
+    tagger = start_tagging(spark, events, layout, tagging, id_columns, rule)
+    ban_feed = start_ban_list_feed(spark, layout, rule, ban_trigger)
+    log_feed = start_access_log_feed(spark, layout, log_trigger)
+    return [detection, tagger, ban_feed, log_feed]
 
 
 def start_detection_check(
