@@ -22,6 +22,6 @@ Sub-packages:
 * ``plans`` - ready-made jobs that run over a folder of tables.
 """
 
-from clickguard.config import DetectionRule, DEFAULT_RULE, TEST_RULE
+from clickguard.config import DetectionRule, DEFAULT_RULE, STRICT_RULE
 
-__all__ = ["DetectionRule", "DEFAULT_RULE", "TEST_RULE"]
+__all__ = ["DetectionRule", "DEFAULT_RULE", "STRICT_RULE"]

@@ -38,6 +38,6 @@ class DetectionRule:
 
 DEFAULT_RULE = DetectionRule()
 
-# The rule the original acceptance tests assume: 20 requests already make a
-# bot, and the ban starts with the window that triggered it.
-TEST_RULE = DetectionRule(threshold=19, anchor="start")
+# A stricter rule: 20 requests already make a bot, and the ban starts with
+# the window that triggered it, so the burst itself is covered.
+STRICT_RULE = DetectionRule(threshold=19, anchor="start")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.config import DEFAULT_RULE, TEST_RULE
+from clickguard.config import DEFAULT_RULE, STRICT_RULE
 from clickguard.operators.detection import detections, window_counts
 from clickguard.operators.latest import last_seen
 from clickguard.sources.messages import decode_messages, read_messages
 from clickguard.sources.tables import read_table
 
-# Reference SQL (DuckDB) for the window counts over click_log.
+# Oracle SQL (DuckDB), an independent statement of the result, for the window counts over click_log.
 WINDOW_COUNTS_SQL = """
 SELECT ip,
        count(*) AS num_of_requests,
@@ -23,7 +23,7 @@ WHERE event_time IS NOT NULL
 GROUP BY ip, epoch_us(event_time) // 10000000
 """
 
-# Reference SQL (DuckDB) for the detections under the default rule.
+# Oracle SQL (DuckDB), an independent statement of the result, for the detections under the default rule.
 BOT_DETECTIONS_SQL = """
 SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS event_time
 FROM click_log
@@ -32,8 +32,8 @@ GROUP BY ip, epoch_us(event_time) // 10000000
 HAVING count(*) > 20
 """
 
-# Reference SQL (DuckDB) for the detections under the tests' rule.
-BOT_DETECTIONS_TEST_RULE_SQL = """
+# Oracle SQL (DuckDB), an independent statement of the result, for the detections under the strict rule.
+BOT_DETECTIONS_STRICT_RULE_SQL = """
 SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000) AS event_time
 FROM click_log
 WHERE event_time IS NOT NULL
@@ -41,7 +41,7 @@ GROUP BY ip, epoch_us(event_time) // 10000000
 HAVING count(*) >= 20
 """
 
-# Reference SQL (DuckDB) for each address's last-seen time.
+# Oracle SQL (DuckDB), an independent statement of the result, for each address's last-seen time.
 LAST_SEEN_SQL = """
 SELECT ip, max(event_time) AS event_time
 FROM click_log
@@ -64,9 +64,9 @@ def bot_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return detections(window_counts(click_log(spark, sf_dir), DEFAULT_RULE), DEFAULT_RULE)
 
 
-def bot_detections_test_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bot_detections_strict_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detections with at least 20 requests, the ban starting at the window start."""
-    return detections(window_counts(click_log(spark, sf_dir), TEST_RULE), TEST_RULE)
+    return detections(window_counts(click_log(spark, sf_dir), STRICT_RULE), STRICT_RULE)
 
 
 def message_bot_detections(spark: SparkSession, sf_dir: str) -> DataFrame:

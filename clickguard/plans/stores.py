@@ -16,13 +16,13 @@ from clickguard.sinks.ban_list import BanList
 from clickguard.sources.tables import read_table
 from clickguard.storage import work_folder
 
-# Reference SQL (DuckDB): bans live at the default instant.
+# Oracle SQL (DuckDB), an independent statement of the result,: bans live at the default instant.
 BAN_LIST_SCAN_SQL = """
 SELECT ip, event_time FROM ban_entries
 WHERE expires_at > TIMESTAMPTZ '2026-03-02 12:00:00+00'
 """
 
-# Reference SQL (DuckDB): stored bans merged with new detections, latest start wins.
+# Oracle SQL (DuckDB), an independent statement of the result,: stored bans merged with new detections, latest start wins.
 BAN_LIST_UPSERT_SQL = """
 WITH d AS (
   SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS event_time
@@ -34,7 +34,7 @@ SELECT ip, max(event_time) AS event_time FROM (
 GROUP BY ip
 """
 
-# Reference SQL (DuckDB): ban-list entries with expiry refreshed by every detection.
+# Oracle SQL (DuckDB), an independent statement of the result,: ban-list entries with expiry refreshed by every detection.
 BAN_EXPIRY_REFRESHED_SQL = """
 WITH d AS (
   SELECT DISTINCT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
@@ -50,7 +50,7 @@ SELECT ip, min(d) AS created_at, max(d) + INTERVAL 600 SECOND AS expires_at, max
 FROM r GROUP BY ip, run
 """
 
-# Reference SQL (DuckDB): ban-list entries with expiry counted from creation.
+# Oracle SQL (DuckDB), an independent statement of the result,: ban-list entries with expiry counted from creation.
 BAN_EXPIRY_SQL = """
 WITH RECURSIVE d AS (
   SELECT DISTINCT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
@@ -68,17 +68,17 @@ SELECT c.ip, c.created_at, c.created_at + INTERVAL 600 SECOND AS expires_at,
 FROM c
 """
 
-# Reference SQL (DuckDB): the stored access log.
+# Oracle SQL (DuckDB), an independent statement of the result,: the stored access log.
 ACCESS_LOG_SCAN_SQL = "SELECT ip, event_type, event_time, url, is_bot FROM access_log"
 
-# Reference SQL (DuckDB): distinct exported rows the stored log does not have.
+# Oracle SQL (DuckDB), an independent statement of the result,: distinct exported rows the stored log does not have.
 RECONCILE_DISTINCT_SQL = """
 SELECT ip, event_type, event_time, url, is_bot FROM log_export
 EXCEPT
 SELECT ip, event_type, event_time, url, is_bot FROM access_log
 """
 
-# Reference SQL (DuckDB): exported rows beyond their count in the stored log.
+# Oracle SQL (DuckDB), an independent statement of the result,: exported rows beyond their count in the stored log.
 RECONCILE_MULTISET_SQL = """
 SELECT ip, event_type, event_time, url, is_bot FROM log_export
 EXCEPT ALL

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.config import DEFAULT_RULE, TEST_RULE
+from clickguard.config import DEFAULT_RULE, STRICT_RULE
 from clickguard.operators.detection import detections, window_counts
 from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans, tag_with_history
 from clickguard.plans.common import DEFAULT_AS_OF
 from clickguard.sources.tables import read_table
 
-# Reference SQL (DuckDB): tag every click against the stored bans, joining on ip.
+# Oracle SQL (DuckDB), an independent statement of the result,: tag every click against the stored bans, joining on ip.
 TAG_EVENTS_SQL = """
 SELECT c.url, c.ip, c.event_type, c.event_time, c.user_agent,
        c.event_time >= b.event_time
@@ -18,7 +18,7 @@ SELECT c.url, c.ip, c.event_type, c.event_time, c.user_agent,
 FROM click_log c LEFT JOIN ban_entries b ON c.ip = b.ip
 """
 
-# Reference SQL (DuckDB): tag every click against the detection history.
+# Oracle SQL (DuckDB), an independent statement of the result,: tag every click against the detection history.
 TAG_HISTORY_SQL = """
 WITH d AS (
   SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
@@ -59,6 +59,6 @@ def tag_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _history(spark, sf_dir, DEFAULT_RULE)
 
 
-def tag_history_test_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per click under the tests' rule (20 or more, ban from window start)."""
-    return _history(spark, sf_dir, TEST_RULE)
+def tag_history_strict_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per click under the strict rule (20 or more, ban from window start)."""
+    return _history(spark, sf_dir, STRICT_RULE)

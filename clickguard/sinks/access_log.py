@@ -22,8 +22,8 @@ _PART = "dt"
 
 
 def _order() -> list:
-    """File order: by date, address, newest first, then URL."""
-    return [F.col(_PART), F.col("ip"), F.col("event_time").desc(), F.col("url")]
+    """Order inside a file: address, newest first, then URL."""
+    return [F.col("ip"), F.col("event_time").desc(), F.col("url")]
 
 
 _COLS = [f.name for f in ACCESS_LOG_SCHEMA.fields]

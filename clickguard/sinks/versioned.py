@@ -3,11 +3,11 @@
 Plain Parquet has no transactions, so a table here is a folder of immutable
 data directories plus a manifest per version:
 
-``<path>/data/[<part>=<value>/]v=<version id>/part-*.parquet``
+``<path>/data/v=<version id>/[<part>=<value>/]part-*.parquet``
 ``<path>/_manifest/<version, zero-padded>.json``
 
-Writing a version writes only the partitions it changes, each into a new
-``v=`` directory, with an ordinary Spark job.  Only after that job has
+Writing a version writes only the partitions it changes, under a new ``v=``
+directory, with an ordinary Spark job.  Only after that job has
 committed is the manifest written; it maps every live partition to its data
 directory and records, per writer, the last batch id applied.  Readers use
 the newest manifest, so they never see a half-written version, and a writer
@@ -65,7 +65,7 @@ class VersionedTable:
     def _part_dir(self, part: str, vid: str) -> str:
         if self.partition_column is None:
             return f"{self._data}/v={vid}"
-        return f"{self._data}/{self.partition_column}={part}/v={vid}"
+        return f"{self._data}/v={vid}/{self.partition_column}={part}"
 
     def read(self, parts: list[str] | None = None, keep_partition: bool = False) -> DataFrame:
         """The current version; ``parts`` limits it to those partitions."""
@@ -105,30 +105,33 @@ class VersionedTable:
         For a partitioned table ``df`` carries the partition column and
         ``parts`` lists every partition it rewrites (partitions it has no
         rows for become empty).  ``replace_all`` drops every other partition.
-        Returns the new version number.
+        ``cluster_by`` range-partitions the rows before writing and
+        ``sort_by`` orders them inside each file.  Returns the new version
+        number.
         """
         m = self.manifest()
         version = 1 if m is None else m["version"] + 1
         vid = f"{version}_{uuid.uuid4().hex[:8]}"
         data_cols = [c for c in df.columns if c != self.partition_column]
-        out = df.withColumn("v", F.lit(vid))
+        out = df
+        part_cols = [] if self.partition_column is None else [self.partition_column]
         if cluster_by:
             out = out.repartitionByRange(*[F.col(c) for c in cluster_by])
         if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        part_cols = ["v"] if self.partition_column is None else [self.partition_column, "v"]
-        out.write.partitionBy(*part_cols).mode("append").parquet(self._data)
-
-        written = (
-            ({_WHOLE} if storage.exists(self.spark, self._part_dir(_WHOLE, vid)) else set())
-            if self.partition_column is None
-            else {
-                name.split("=", 1)[1]
-                for name in storage.list_names(self.spark, self._data)
-                if name.startswith(self.partition_column + "=")
-                and storage.exists(self.spark, self._part_dir(name.split("=", 1)[1], vid))
+            # Lead with the partition column, which the writer needs sorted
+            # first, so it keeps this order instead of sorting again.
+            out = out.sortWithinPartitions(*[F.col(c) for c in part_cols], *sort_by)
+        out.write.partitionBy(*part_cols).mode("errorifexists").parquet(f"{self._data}/v={vid}")
+
+        if self.partition_column is None:
+            written = {_WHOLE}
+        else:
+            prefix = self.partition_column + "="
+            written = {
+                name[len(prefix):]
+                for name in storage.list_names(self.spark, f"{self._data}/v={vid}")
+                if name.startswith(prefix)
             }
-        )
         old_parts = {} if (m is None or replace_all) else dict(m["parts"])
         touched = {_WHOLE} if self.partition_column is None else set(parts or [])
         for p in touched:

@@ -9,17 +9,17 @@ from clickguard.plans import decoding as plans
 from clickguard.sources.json_files import read_click_files
 from clickguard.sources.messages import decode_messages, key_view, payload_view
 
-# The payload shape producers send: an object re-quoted as a string whose
-# final quote is itself escaped (not valid JSON).
-REFERENCE_VALUE = (
+# Made up for the test: the payload shape producers send, an object re-quoted
+# as a string whose final quote is itself escaped (not valid JSON).
+SAMPLE_VALUE = (
     '"{\\"type\\": \\"click\\", \\"ip\\": \\"127.0.0.1\\", \\"event_time\\": 1573640787, '
     '\\"url\\": \\"https://example-071.com/\\"}\\"'
 )
-REFERENCE_KEY = '"\\"127.0.0.1\\""'
+SAMPLE_KEY = '"\\"127.0.0.1\\""'
 
 
 def _messages(spark, values, keys=None):
-    keys = keys or [REFERENCE_KEY] * len(values)
+    keys = keys or [SAMPLE_KEY] * len(values)
     rows = [
         (None if k is None else k.encode(), None if v is None else v.encode(), "click-events", 0, i)
         for i, (k, v) in enumerate(zip(keys, values))
@@ -38,10 +38,10 @@ def _decode(spark, values, strict=False):
     return _decoded(decode_messages(_messages(spark, values), strict=strict, keep=("offset",)))
 
 
-def test_reference_payload_and_key(spark):
-    assert _decode(spark, [REFERENCE_VALUE]) == [("https://example-071.com/", "127.0.0.1", 1573640787, "click")]
-    assert _decode(spark, [REFERENCE_VALUE], strict=True) == [(None, None, None, None)]
-    keys = key_view(_messages(spark, [REFERENCE_VALUE, "x"], [REFERENCE_KEY, None])).orderBy("offset").collect()
+def test_requoted_payload_and_key(spark):
+    assert _decode(spark, [SAMPLE_VALUE]) == [("https://example-071.com/", "127.0.0.1", 1573640787, "click")]
+    assert _decode(spark, [SAMPLE_VALUE], strict=True) == [(None, None, None, None)]
+    keys = key_view(_messages(spark, [SAMPLE_VALUE, "x"], [SAMPLE_KEY, None])).orderBy("offset").collect()
     assert [k.client_id for k in keys] == ["127.0.0.1", None]
 
 
@@ -90,8 +90,8 @@ def test_payload_view_keeps_bad_rows_visible(spark):
 
 
 def test_error_counts_and_rejects(spark):
-    values = [REFERENCE_VALUE, "{bad", '"{\\"ip\\": \\"9.9.9.9\\", \\"url\\": \\"u\\"}"', REFERENCE_VALUE]
-    keys = [REFERENCE_KEY, REFERENCE_KEY, REFERENCE_KEY, None]
+    values = [SAMPLE_VALUE, "{bad", '"{\\"ip\\": \\"9.9.9.9\\", \\"url\\": \\"u\\"}"', SAMPLE_VALUE]
+    keys = [SAMPLE_KEY, SAMPLE_KEY, SAMPLE_KEY, None]
     msgs = _messages(spark, values, keys).withColumn("client_id", clean_key(F.col("key").cast("string")))
     counts = decode_error_counts(decode_messages(msgs, keep=("client_id",))).collect()[0]
     assert tuple(counts) == (4, 1, 1, 1, 1)

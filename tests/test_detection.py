@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clickguard.config import DEFAULT_RULE, TEST_RULE
+from clickguard.config import DEFAULT_RULE, STRICT_RULE
 from clickguard.operators.detection import detections, window_counts
 from clickguard.operators.latest import last_seen
 from clickguard.plans import detection as plans
@@ -31,11 +31,11 @@ def test_burst_windows_default_rule(spark):
     assert detections(window_counts(burst_scenario(spark))).count() == 0
 
 
-def test_burst_windows_test_rule(spark):
-    got = _windows(window_counts(burst_scenario(spark), TEST_RULE))
+def test_burst_windows_strict_rule(spark):
+    got = _windows(window_counts(burst_scenario(spark), STRICT_RULE))
     assert [w for w in got if w[1]] == [(20, True, 20, 30), (20, True, 30, 40)]
     starts = sorted(
-        r[0] - BASE for r in detections(window_counts(burst_scenario(spark), TEST_RULE), TEST_RULE)
+        r[0] - BASE for r in detections(window_counts(burst_scenario(spark), STRICT_RULE), STRICT_RULE)
         .select(F.unix_seconds("event_time")).collect()
     )
     assert starts == [20, 30]
@@ -65,12 +65,12 @@ def test_last_seen(spark):
     assert got == {("a", 7_500_000)}
 
 
-def test_queries_match_reference_sql(spark, small_dir, odd_dir):
+def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(plans.window_request_counts(spark, folder), con, plans.WINDOW_COUNTS_SQL)
         assert assert_same_rows(plans.bot_detections(spark, folder), con, plans.BOT_DETECTIONS_SQL) > 0
-        assert_same_rows(plans.bot_detections_test_rule(spark, folder), con, plans.BOT_DETECTIONS_TEST_RULE_SQL)
+        assert_same_rows(plans.bot_detections_strict_rule(spark, folder), con, plans.BOT_DETECTIONS_STRICT_RULE_SQL)
         assert_same_rows(plans.last_seen_batch(spark, folder), con, plans.LAST_SEEN_SQL)
 
 

@@ -41,7 +41,7 @@ def test_live_entries_replay(spark):
     assert _entries(live) == [("a", 10, 1210, 610)]
 
 
-def test_queries_match_reference_sql(spark, small_dir, odd_dir):
+def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(plans.ban_expiry(spark, folder), con, plans.BAN_EXPIRY_SQL)

@@ -4,7 +4,7 @@ from clickguard.plans import reports
 from tests.conftest import assert_same_rows, oracle
 
 
-def test_hourly_share_matches_reference_sql(spark, small_dir, odd_dir):
+def test_hourly_share_matches_oracle_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert assert_same_rows(reports.bot_traffic_share(spark, folder), oracle(folder), reports.HOURLY_BOT_SHARE_SQL) > 0
 

@@ -86,7 +86,7 @@ def test_ban_list_upsert_is_idempotent(spark):
     assert sorted(r.ip for r in live.collect()) == ["a"]
 
 
-def test_queries_match_reference_sql(spark, small_dir, odd_dir):
+def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(stores.ban_list_scan(spark, folder), con, stores.BAN_LIST_SCAN_SQL)
@@ -116,3 +116,19 @@ def test_conform_names_missing_column(spark):
 
     with pytest.raises(MissingColumnError, match="event_type"):
         conform(spark.createDataFrame([("u", "ip", None)], "url string, ip string, event_time timestamp"), EVENT_RECORD)
+
+
+def test_log_files_are_ordered(spark, odd_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = work_folder(spark, "test_log_order")
+    stores.access_log_upsert(spark, odd_dir, folder)
+    root = folder[len("file:"):] if folder.startswith("file:") else folder
+    files = glob.glob(f"{root}/access_log/data/v=*/dt=*/*.parquet")
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["ip", "event_time", "url"]).to_pylist()
+        keys = [(r["ip"], -r["event_time"].timestamp(), r["url"]) for r in t]
+        assert keys == sorted(keys), path

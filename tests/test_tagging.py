@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from clickguard.config import TEST_RULE
+from clickguard.config import STRICT_RULE
 from clickguard.operators.detection import detections, window_counts
 from clickguard.operators.tagging import tag_with_bans, tag_with_history
 from clickguard.plans import tagging as plans
@@ -42,10 +42,10 @@ def test_unlisted_and_null(spark):
     assert by_history == {("a", False), (None, False), ("b", False)}
 
 
-def test_burst_scenario_under_test_rule(spark):
+def test_burst_scenario_under_strict_rule(spark):
     ev = burst_scenario(spark)
-    dets = detections(window_counts(ev, TEST_RULE), TEST_RULE)
-    tagged = tag_with_history(ev, dets, TEST_RULE.ban_seconds)
+    dets = detections(window_counts(ev, STRICT_RULE), STRICT_RULE)
+    tagged = tag_with_history(ev, dets, STRICT_RULE.ban_seconds)
     rows = sorted((r.t - BASE, r.is_bot) for r in tagged.select(F.unix_seconds("event_time").alias("t"), "is_bot").collect())
     rows = [r for r in rows if r[0] < 12800]
     assert len(rows) == 43
@@ -68,7 +68,7 @@ def test_history_matches_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_queries_match_reference_sql(spark, small_dir, odd_dir):
+def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(plans.tag_events(spark, folder), con, plans.TAG_EVENTS_SQL)
