@@ -23,7 +23,7 @@ from clickguard.functions.payload import (
     parse_click,
     strict_click,
 )
-from clickguard.schemas import MESSAGE_SCHEMA
+from clickguard.schemas import MESSAGE_SCHEMA, WIRE_SCHEMA
 
 CLICK_TOPIC = "click-events"
 
@@ -111,17 +111,21 @@ def decode_messages(
 
 
 def payload_view(messages: DataFrame) -> DataFrame:
-    """Per message: key and value text, the unwrapped payload and its parse."""
+    """Per message: key and value text, the unwrapped payload and its parse.
+
+    ``parsed`` is null when the payload is null or empty; any other payload
+    that is not one JSON object parses to a struct of nulls, so bad rows stay
+    visible.
+    """
     env = message_envelope(messages, keep=("partition", "offset"))
-    payload = lenient_payload("json_string")
-    return env.select(
-        "partition",
-        "offset",
-        "client_id",
-        "json_string",
-        payload.alias("payload"),
-        parse_click(payload).alias("parsed"),
+    unwrapped = env.select("partition", "offset", "client_id", "json_string",
+                           lenient_payload("json_string").alias("payload"))
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields])
+    parsed = (
+        F.when(F.col("payload").isNull() | (F.col("payload") == F.lit("")), F.lit(None).cast(WIRE_SCHEMA))
+        .otherwise(F.coalesce(parse_click(F.col("payload")), nothing))
     )
+    return unwrapped.select("partition", "offset", "client_id", "json_string", "payload", parsed.alias("parsed"))
 
 
 def key_view(messages: DataFrame) -> DataFrame:

@@ -83,10 +83,10 @@ def test_time_encodings_and_bad_text(spark):
 
 
 def test_payload_view_keeps_bad_rows_visible(spark):
-    rows = payload_view(_messages(spark, ["{bad", "", None, '"{bad"'])).orderBy("offset").collect()
-    assert [r.payload for r in rows] == ["", "", None, "{bad"]
-    assert [r.parsed is None for r in rows] == [True, True, True, False]
-    assert rows[3].parsed.ip is None
+    rows = payload_view(_messages(spark, ["{bad", "", None, '"{bad"', '"  "'])).orderBy("offset").collect()
+    assert [r.payload for r in rows] == ["", "", None, "{bad", "  "]
+    assert [r.parsed is None for r in rows] == [True, True, True, False, False]
+    assert rows[3].parsed.ip is None and rows[4].parsed.url is None
 
 
 def test_error_counts_and_rejects(spark):
