@@ -9,8 +9,9 @@ data directories plus a manifest per version:
 Writing a version writes only the partitions it changes, under a new ``v=``
 directory, with an ordinary Spark job.  Only after that job has
 committed is the manifest written; it maps every live partition to its data
-directory and records, per writer, the last batch id applied.  Readers use
-the newest manifest, so they never see a half-written version, and a writer
+directory and records, per writer, the last batch id applied.  The manifest
+itself appears by a rename.  Readers use the newest manifest, so they never
+see a half-written version, and a writer
 that replays a batch id it already applied is skipped.  One writer per table
 is assumed, as for any single-writer Parquet pipeline.
 """
@@ -148,5 +149,5 @@ class VersionedTable:
             "writers": writers,
             "schema": schema.json(),
         }
-        storage.write_text(self.spark, f"{self._manifests}/{version:010d}.json", json.dumps(manifest))
+        storage.publish_text(self.spark, f"{self._manifests}/{version:010d}.json", json.dumps(manifest))
         return version

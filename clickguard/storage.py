@@ -104,6 +104,22 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file appear whole at ``path``, or fail if it exists.
+
+    The text is written under a hidden temporary name beside the target and
+    then renamed, so a reader never sees a partly written file.
+    """
+    parent, name = path.rsplit("/", 1)
+    temp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, temp, text)
+    fs, jtemp = _fs_and_path(spark, temp)
+    _, jpath = _fs_and_path(spark, path)
+    if fs.exists(jpath) or not fs.rename(jtemp, jpath):
+        fs.delete(jtemp, False)
+        raise FileExistsError(f"{path} was published by another writer")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs_and_path(spark, path)
     stream = fs.open(jpath)

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from clickguard.plans import reports
 from tests.conftest import assert_same_rows, oracle
