@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickguard.config import DEFAULT_RULE, STRICT_RULE
 from clickguard.operators.detection import detections, window_counts
-from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans, tag_with_history
+from clickguard.operators.broadcast import BROADCAST_MAX_ROWS
+from clickguard.operators.tagging import tag_with_bans, tag_with_history
 from clickguard.plans.common import DEFAULT_AS_OF
 from clickguard.sources.tables import read_table
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.operators.quality import split_rejects
+from clickguard.operators.broadcast import BROADCAST_MAX_ROWS, bounded_broadcast
 from clickguard.schemas import ACCESS_LOG_KEY, ACCESS_LOG_SCHEMA, conform
 from clickguard.sinks.versioned import TableExistsError, VersionedTable
 
@@ -124,7 +125,11 @@ class AccessLog:
             if old is None:
                 merged = batch
             else:
-                kept = old.join(batch.select(*ACCESS_LOG_KEY), list(ACCESS_LOG_KEY), "left_anti")
+                # Batch keys are usually far fewer than the stored rows of the
+                # touched dates: within the bound they are broadcast and the
+                # stored rows are filtered where they lie, without a shuffle.
+                keys = bounded_broadcast(batch.select(*ACCESS_LOG_KEY), BROADCAST_MAX_ROWS)
+                kept = old.join(keys, list(ACCESS_LOG_KEY), "left_anti")
                 merged = kept.unionByName(batch)
             self.table.commit(
                 merged.select(*_COLS, _PART),

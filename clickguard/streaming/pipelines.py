@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
 from clickguard.operators.detection import detections
-from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans
+from clickguard.operators.broadcast import BROADCAST_MAX_ROWS
+from clickguard.operators.tagging import tag_with_bans
 from clickguard.schemas import ACCESS_LOG_SCHEMA, BAN_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList

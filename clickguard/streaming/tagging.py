@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
-from clickguard.operators.tagging import BROADCAST_MAX_ROWS, tag_with_bans
+from clickguard.operators.broadcast import BROADCAST_MAX_ROWS
+from clickguard.operators.tagging import tag_with_bans
 
 
 def start_store_tagging(
