@@ -78,6 +78,16 @@ class BanList:
         self.table.commit(merged, None, writer=writer, batch_id=batch_id, sort_by=["ip"])
         return True
 
+    def compact(self, before) -> int:
+        """Drop entries that expired at or before ``before``; returns the version.
+
+        A time-to-live cache forgets expired entries; the store keeps them
+        until compacted, so that scans at earlier instants stay repeatable.
+        """
+        at = before if isinstance(before, F.Column) else F.lit(before)
+        kept = self.entries().where(F.col("expires_at") > at)
+        return self.table.commit(kept, None, sort_by=["ip"])
+
     def write_stream(
         self,
         detections: DataFrame,

@@ -84,6 +84,9 @@ def test_ban_list_upsert_is_idempotent(spark):
     # Entries live 600 s from creation: a was created at 10, b at 5.
     live = bl.scan(ts(607))
     assert sorted(r.ip for r in live.collect()) == ["a"]
+    bl.compact(ts(607))
+    assert sorted(r.ip for r in bl.entries().collect()) == ["a"]
+    assert sorted(r.ip for r in bl.scan(ts(607)).collect()) == ["a"]
 
 
 def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
