@@ -46,3 +46,45 @@ def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
         con = oracle(folder)
         assert_same_rows(plans.ban_expiry(spark, folder), con, plans.BAN_EXPIRY_SQL)
         assert_same_rows(plans.ban_expiry_refreshed(spark, folder), con, plans.BAN_EXPIRY_REFRESHED_SQL)
+
+
+def _fold(times, ttl, policy):
+    """Sequential replay of one address's detections, as a cache would apply them."""
+    entries = []
+    for d in sorted(set(times)):
+        if entries and d < entries[-1][1]:
+            created, _, _ = entries[-1]
+            expires = d + ttl if policy == "refreshed" else created + ttl
+            entries[-1] = (created, expires, d)
+        else:
+            entries.append((d, d + ttl, d))
+    return entries
+
+
+def test_expiry_matches_sequential_replay(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for ip in ["a", "b", "c", " a"]:
+        t = 0
+        for _ in range(rng.randrange(1, 40)):
+            t += rng.choice([10, 10, 20, 300, 590, 600, 610, 1200])
+            rows.append((ip, t))
+    dets = bans(spark, rows)
+    for policy in ("created", "refreshed"):
+        got = _entries(ban_entries(dets, 600, policy))
+        want = sorted(
+            (ip, c, e, last)
+            for ip in {r[0] for r in rows}
+            for c, e, last in _fold([t for i, t in rows if i == ip], 600, policy)
+        )
+        assert got == want, policy
+        as_of = rows[len(rows) // 2][1] + 5
+        live = _entries(live_entries(dets, ts(as_of), 600, policy))
+        want_live = []
+        for ip in {r[0] for r in rows}:
+            for c, e, last in _fold([t for i, t in rows if i == ip and t <= as_of], 600, policy):
+                if c <= as_of < e:
+                    want_live.append((ip, c, e, last))
+        assert live == sorted(want_live), policy
