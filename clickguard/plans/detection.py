@@ -11,7 +11,7 @@ from clickguard.operators.latest import last_seen
 from clickguard.sources.messages import decode_messages, read_messages
 from clickguard.sources.tables import read_table
 
-# Oracle SQL (DuckDB), an independent statement of the result, for the window counts over click_log.
+# Oracle SQL (DuckDB), stating the result independently: the window counts over click_log.
 WINDOW_COUNTS_SQL = """
 SELECT ip,
        count(*) AS num_of_requests,
@@ -23,7 +23,7 @@ WHERE event_time IS NOT NULL
 GROUP BY ip, epoch_us(event_time) // 10000000
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result, for the detections under the default rule.
+# Oracle SQL (DuckDB), stating the result independently: the detections under the default rule.
 BOT_DETECTIONS_SQL = """
 SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS event_time
 FROM click_log
@@ -32,7 +32,7 @@ GROUP BY ip, epoch_us(event_time) // 10000000
 HAVING count(*) > 20
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result, for the detections under the strict rule.
+# Oracle SQL (DuckDB), stating the result independently: the detections under the strict rule.
 BOT_DETECTIONS_STRICT_RULE_SQL = """
 SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000) AS event_time
 FROM click_log
@@ -41,7 +41,7 @@ GROUP BY ip, epoch_us(event_time) // 10000000
 HAVING count(*) >= 20
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result, for each address's last-seen time.
+# Oracle SQL (DuckDB), stating the result independently: each address's last-seen time.
 LAST_SEEN_SQL = """
 SELECT ip, max(event_time) AS event_time
 FROM click_log

@@ -8,7 +8,7 @@ from clickguard.operators.reconcile import earliest, extra_rows, extra_rows_coun
 from clickguard.schemas import ACCESS_LOG_SCHEMA, EVENT_RECORD, conform
 from clickguard.sources.tables import read_table
 
-# Oracle SQL (DuckDB), an independent statement of the result,: the hundred earliest timed clicks in a total order.
+# Oracle SQL (DuckDB), stating the result independently: the hundred earliest timed clicks in a total order.
 EARLIEST_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY event_time, ip NULLS FIRST, url NULLS FIRST,
             event_type NULLS FIRST, user_agent NULLS FIRST) AS INTEGER) AS rank,
@@ -18,7 +18,7 @@ ORDER BY event_time, ip NULLS FIRST, url NULLS FIRST, event_type NULLS FIRST, us
 LIMIT 100
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: click_log bound to the event record.
+# Oracle SQL (DuckDB), stating the result independently: click_log bound to the event record.
 SCHEMA_CONFORM_SQL = "SELECT url, ip, event_type, event_time FROM click_log"
 
 

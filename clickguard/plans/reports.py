@@ -9,7 +9,7 @@ from clickguard.operators.reports import hourly_bot_share, top_offenders
 from clickguard.operators.tagging import tag_with_history
 from clickguard.sources.tables import read_table
 
-# Oracle SQL (DuckDB), an independent statement of the result,: per hour, clicks and clicks covered by a detection.
+# Oracle SQL (DuckDB), stating the result independently: per hour, clicks and clicks covered by a detection.
 HOURLY_BOT_SHARE_SQL = """
 WITH d AS (
   SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d

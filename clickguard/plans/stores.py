@@ -16,13 +16,13 @@ from clickguard.sinks.ban_list import BanList
 from clickguard.sources.tables import read_table
 from clickguard.storage import work_folder
 
-# Oracle SQL (DuckDB), an independent statement of the result,: bans live at the default instant.
+# Oracle SQL (DuckDB), stating the result independently: bans live at the default instant.
 BAN_LIST_SCAN_SQL = """
 SELECT ip, event_time FROM ban_entries
 WHERE expires_at > TIMESTAMPTZ '2026-03-02 12:00:00+00'
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: stored bans merged with new detections, latest start wins.
+# Oracle SQL (DuckDB), stating the result independently: stored bans merged with new detections, latest start wins.
 BAN_LIST_UPSERT_SQL = """
 WITH d AS (
   SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS event_time
@@ -34,7 +34,7 @@ SELECT ip, max(event_time) AS event_time FROM (
 GROUP BY ip
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: ban-list entries with expiry refreshed by every detection.
+# Oracle SQL (DuckDB), stating the result independently: ban-list entries with expiry refreshed by every detection.
 BAN_EXPIRY_REFRESHED_SQL = """
 WITH d AS (
   SELECT DISTINCT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
@@ -50,7 +50,7 @@ SELECT ip, min(d) AS created_at, max(d) + INTERVAL 600 SECOND AS expires_at, max
 FROM r GROUP BY ip, run
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: ban-list entries with expiry counted from creation.
+# Oracle SQL (DuckDB), stating the result independently: ban-list entries with expiry counted from creation.
 BAN_EXPIRY_SQL = """
 WITH RECURSIVE d AS (
   SELECT DISTINCT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
@@ -68,17 +68,41 @@ SELECT c.ip, c.created_at, c.created_at + INTERVAL 600 SECOND AS expires_at,
 FROM c
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: the stored access log.
+# Oracle SQL (DuckDB), stating the result independently: the access log after
+# upserting click_log tagged against its detection history.
+ACCESS_LOG_UPSERT_SQL = """
+WITH d AS (
+  SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d
+  FROM click_log WHERE event_time IS NOT NULL AND ip IS NOT NULL
+  GROUP BY ip, epoch_us(event_time) // 10000000 HAVING count(*) > 20),
+t AS (
+  SELECT c.ip, c.event_type, c.event_time, c.url,
+         EXISTS (SELECT 1 FROM d WHERE d.ip = c.ip AND d.d <= c.event_time
+                 AND epoch_us(c.event_time) // 1000000 < epoch_us(d.d) // 1000000 + 600) AS is_bot
+  FROM click_log c
+  WHERE c.ip IS NOT NULL AND c.event_time IS NOT NULL AND c.url IS NOT NULL),
+b AS (
+  SELECT ip, event_time, url,
+         arg_max(event_type, (is_bot::INT, event_type IS NOT NULL, coalesce(event_type, ''))) AS event_type,
+         bool_or(is_bot) AS is_bot
+  FROM t GROUP BY ip, event_time, url)
+SELECT a.ip, a.event_type, a.event_time, a.url, a.is_bot FROM access_log a
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.ip = a.ip AND b.event_time = a.event_time AND b.url = a.url)
+UNION ALL
+SELECT ip, event_type, event_time, url, is_bot FROM b
+"""
+
+# Oracle SQL (DuckDB), stating the result independently: the stored access log.
 ACCESS_LOG_SCAN_SQL = "SELECT ip, event_type, event_time, url, is_bot FROM access_log"
 
-# Oracle SQL (DuckDB), an independent statement of the result,: distinct exported rows the stored log does not have.
+# Oracle SQL (DuckDB), stating the result independently: distinct exported rows the stored log does not have.
 RECONCILE_DISTINCT_SQL = """
 SELECT ip, event_type, event_time, url, is_bot FROM log_export
 EXCEPT
 SELECT ip, event_type, event_time, url, is_bot FROM access_log
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: exported rows beyond their count in the stored log.
+# Oracle SQL (DuckDB), stating the result independently: exported rows beyond their count in the stored log.
 RECONCILE_MULTISET_SQL = """
 SELECT ip, event_type, event_time, url, is_bot FROM log_export
 EXCEPT ALL

@@ -11,7 +11,7 @@ from clickguard.operators.tagging import tag_with_bans, tag_with_history
 from clickguard.plans.common import DEFAULT_AS_OF
 from clickguard.sources.tables import read_table
 
-# Oracle SQL (DuckDB), an independent statement of the result,: tag every click against the stored bans, joining on ip.
+# Oracle SQL (DuckDB), stating the result independently: tag every click against the stored bans, joining on ip.
 TAG_EVENTS_SQL = """
 SELECT c.url, c.ip, c.event_type, c.event_time, c.user_agent,
        c.event_time >= b.event_time
@@ -19,7 +19,7 @@ SELECT c.url, c.ip, c.event_type, c.event_time, c.user_agent,
 FROM click_log c LEFT JOIN ban_entries b ON c.ip = b.ip
 """
 
-# Oracle SQL (DuckDB), an independent statement of the result,: tag every click against the detection history.
+# Oracle SQL (DuckDB), stating the result independently: tag every click against the detection history.
 TAG_HISTORY_SQL = """
 WITH d AS (
   SELECT ip, make_timestamp(epoch_us(event_time) // 10000000 * 10000000 + 10000000) AS d

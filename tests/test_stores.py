@@ -95,6 +95,7 @@ def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
         assert_same_rows(stores.ban_list_scan(spark, folder), con, stores.BAN_LIST_SCAN_SQL)
         assert_same_rows(stores.ban_list_upsert(spark, folder), con, stores.BAN_LIST_UPSERT_SQL)
         assert_same_rows(stores.access_log_scan(spark, folder), con, stores.ACCESS_LOG_SCAN_SQL)
+        assert_same_rows(stores.access_log_upsert(spark, folder), con, stores.ACCESS_LOG_UPSERT_SQL)
         assert_same_rows(stores.save_ignore(spark, folder), con, stores.ACCESS_LOG_SCAN_SQL)
         assert_same_rows(inspection.reconcile_distinct(spark, folder), con, stores.RECONCILE_DISTINCT_SQL)
         assert_same_rows(inspection.reconcile_multiset(spark, folder), con, stores.RECONCILE_MULTISET_SQL)
