@@ -11,8 +11,10 @@ Two forms exist.
   at or before the event), computed with a running maximum over events and
   bans sorted together, never with a join that pairs every event with every
   ban.  To keep a hot address from landing in one task, rows are partitioned
-  by address *and* a time bucket; every ban is copied into the few buckets it
-  can reach, so each bucket sees all bans that may cover its events.
+  by address *and* a time slice whose width follows the data (the busiest
+  address-slice stays within a target row count); every ban is copied into
+  the few slices it can reach, so each slice sees all bans that may cover its
+  events.
 """
 
 from __future__ import annotations
@@ -49,11 +51,43 @@ def tag_with_bans(
     return joined.select(*[events[c] for c in events.columns], flag.alias("is_bot"))
 
 
+# Candidate time-slice widths, widest first; each divides a minute or an hour.
+SLICE_SECONDS = (600, 300, 120, 60, 30, 15, 10, 5, 2, 1)
+# Rows of one address and slice that one task should sort at most.
+SLICE_TARGET_ROWS = 2_000_000
+
+
+def history_slice_seconds(
+    events: DataFrame,
+    ban_seconds: int = 600,
+    target_rows: int = SLICE_TARGET_ROWS,
+    time_column: str = "event_time",
+) -> int:
+    """The widest time slice whose busiest (address, slice) stays within ``target_rows``.
+
+    Measured with one aggregation over two columns: the busiest address-minute
+    of ``events``.  Wider slices copy each ban into fewer slices; narrower
+    ones split a very busy address over more tasks.
+    """
+    minute = F.floor(F.unix_seconds(F.col(time_column)) / F.lit(60))
+    busiest = (
+        events.where(F.col("ip").isNotNull() & F.col(time_column).isNotNull())
+        .groupBy("ip", minute.alias("_m"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    for width in SLICE_SECONDS:
+        if width <= ban_seconds and (busiest or 0) * width <= target_rows * 60:
+            return width
+    return SLICE_SECONDS[-1]
+
+
 def tag_with_history(
     events: DataFrame,
     bans: DataFrame,
     ban_seconds: int = 600,
-    bucket_seconds: int = 60,
+    bucket_seconds: int | None = None,
     time_column: str = "event_time",
 ) -> DataFrame:
     """One row per event with ``is_bot``: covered by any ban of its address.
@@ -62,9 +96,12 @@ def tag_with_history(
     epoch second is below ``d``'s plus ``ban_seconds``.  Events without an
     address or a time are never covered.  Bans with a null address are
     ignored.  ``bucket_seconds`` sets the time slice that splits one
-    address's rows over tasks; each ban is copied into
+    address's rows over tasks (chosen from the data by
+    :func:`history_slice_seconds` when not given); each ban is copied into
     ``ceil(ban_seconds / bucket_seconds) + 1`` slices.
     """
+    if bucket_seconds is None:
+        bucket_seconds = history_slice_seconds(events, ban_seconds, time_column=time_column)
     cols = events.columns
     w_us = bucket_seconds * 1_000_000
     # Exact integer floor division, also for times far from the epoch.

@@ -54,6 +54,7 @@ def history_tagged_stream(
     events: DataFrame,
     id_columns: tuple[str, ...],
     rule: DetectionRule = DEFAULT_RULE,
+    salts: int = 16,
 ) -> DataFrame:
     """Clicks tagged against the stream's own detection history.
 
@@ -62,6 +63,12 @@ def history_tagged_stream(
     not late, each once, with ``is_bot``.  Clicks without a time cannot be
     placed in a window; they pass through untagged (``is_bot`` false).
     Clicks without an address are never covered.
+
+    The join state holds every click for up to the ban length plus the
+    lateness.  Keyed by address alone, one busy address (a carrier gateway)
+    would hold all of its clicks in one task, so clicks are spread over
+    ``salts`` sub-keys by a hash of their id and every detection, a far
+    smaller set, is copied to each sub-key.
     """
     if rule.anchor != "end":
         raise ValueError("stream history tagging supports bans anchored at the window end")
@@ -75,14 +82,20 @@ def history_tagged_stream(
     # window_time is the window end less one microsecond and keeps the
     # watermark, so a ban that starts at the window end covers t when
     # window_time < t <= window_time + ban.
-    dets = counts.select(F.col("ip").alias("_d_ip"), F.window_time("w").alias("_d_wt"))
+    dets = counts.select(
+        F.col("ip").alias("_d_ip"),
+        F.window_time("w").alias("_d_wt"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_d_salt"),
+    )
+    salted = timed.withColumn("_salt", F.pmod(F.xxhash64(*id_columns), F.lit(salts)).cast("int"))
     ban = F.expr(f"INTERVAL {int(rule.ban_seconds)} SECONDS")
     cond = (
         (F.col("ip") == F.col("_d_ip"))
+        & (F.col("_salt") == F.col("_d_salt"))
         & (F.col("event_time") > F.col("_d_wt"))
         & (F.col("event_time") <= F.col("_d_wt") + ban)
     )
-    joined = timed.join(dets, cond, "leftOuter")
+    joined = salted.join(dets, cond, "leftOuter")
     tagged = joined.select(*events.columns, F.col("_d_ip").isNotNull().alias("is_bot"))
     # Several bans may cover a click: keep one row, preferring a covered one.
     deduped = tagged.dropDuplicatesWithinWatermark(list(id_columns))

@@ -91,3 +91,16 @@ def test_ban_table_broadcast_only_within_bound(spark, capsys):
         assert _flags(small) == _flags(big) == [True]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_slice_width_follows_the_busiest_address(spark):
+    from clickguard.operators.tagging import history_slice_seconds
+
+    busy = clicks(spark, [("u", "gw", "click", 120 + i * 0.5) for i in range(100)] + [("u", "a", "click", 5)])
+    assert history_slice_seconds(busy, 600, target_rows=10_000) == 600
+    assert history_slice_seconds(busy, 600, target_rows=10) == 5
+    assert history_slice_seconds(busy, 600, target_rows=1) == 1
+    ev = clicks(spark, [("u", "gw", "click", t) for t in (100, 119.5, 130, 700, 731)])
+    b = bans(spark, [("gw", 120), ("gw", 130.5)])
+    for width in (1, 5, 600):
+        assert _flags(tag_with_history(ev, b, 600, width)) == [False, False, True, True, False]
