@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import fingerprints, language, mixing, packing, quality, token_files
+from clickguard.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files
 from clickguard.llm.common import fold, stored
 from clickguard.llm.tokens import read_definition
 from clickguard.sources.tables import read_table
@@ -97,3 +97,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.resemblance(sketch, F.col("next_sketch")).alias("near_next"),
         fingerprints.containment(sketch, changed).alias("kept_share"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document's shingle set and the group of near copies it belongs to."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"), "doc_id", "text")
