@@ -140,3 +140,16 @@ def mix(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, see
         .filter("length > 0")
         .select("slot", "key", (F.col("from") - F.col("at")).alias("start"), "length")
     )
+
+
+def repeated_documents(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+    """The documents of a mix, each as many times as the mix takes its first word.
+
+    Sources whose target exceeds their size have documents repeated, others
+    have documents left out.  Documents without words are left out.
+    """
+    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")), "mixing")
+    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mixing")
+    times = mix(sized, targets).filter("start = 0").groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    repeated = docs.join(times.withColumnRenamed("key", key), key).withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.select(*docs.columns)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files
+from clickguard.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files, vectors
 from clickguard.llm.common import fold, stored
 from clickguard.llm.tokens import read_definition
 from clickguard.sources.tables import read_table
@@ -102,3 +102,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every document's shingle set and the group of near copies it belongs to."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding its near duplicates of the same label, and whether it stays if one of each group does."""
+    found = vectors.near_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
