@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import filterfalse
 
 import numpy as np
 
 SEGMENT = 1 << 20
 """Characters of a long text that are encoded at a time."""
 
-CACHED_UNITS = 800_000
+CACHED_UNITS = 1_500_000
 """Most words whose ids a worker remembers; beyond that it starts afresh."""
 
 _SPACE_RUN = re.compile(r"\s ")
@@ -60,16 +61,23 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.dtype = np.dtype("u2" if self.vocabulary <= 1 << 16 else "u4")
+        ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        # Marks that this tokenizer always separates from a letter before them.
+        self._marks = {m: ids(m) for m in ",." if all(ids(c + m) == ids(c) + ids(m) for c in string.ascii_letters)}
         self._after_space: dict[str, bytes] = {}
         self._whole: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], units: set[str], before: str) -> None:
-        new = list(units)
+        pack = lambda ids: array(self.dtype.char, ids).tobytes()
+        marked = [u for u in units if u[-1:] in self._marks and u[-2:-1].isascii() and u[-2:-1].isalpha()]
+        new = [u for u in units.difference(marked) | {u[:-1] for u in marked} if u not in known]
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             found = self._tokenizer.encode_batch_fast([before + u for u in part], add_special_tokens=False)
-            known.update(zip(part, (np.array(e.ids, dtype=self.dtype).tobytes() for e in found)))
+            known.update(zip(part, (pack(e.ids) for e in found)))
+        for u in marked:
+            known[u] = known[u[:-1]] + pack(self._marks[u[-1]])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -85,11 +93,16 @@ class TextEncoder:
         else:
             head, *rest = text.split(" ")
             first = [head] if head else []
-        if missing := set(filterfalse(self._whole.__contains__, first)):
-            self._learn(self._whole, missing, "")
-        if missing := set(filterfalse(self._after_space.__contains__, rest)):
-            self._learn(self._after_space, missing, " ")
-        return b"".join(map(self._whole.__getitem__, first)) + b"".join(map(self._after_space.__getitem__, rest))
+        return self._ids(self._whole, first, "") + self._ids(self._after_space, rest, " ")
+
+    def _ids(self, known: dict[str, bytes], units: list[str], before: str) -> bytes:
+        found = list(map(known.get, units))
+        if None in found:
+            at = [i for i, ids in enumerate(found) if ids is None]
+            self._learn(known, {units[i] for i in at}, before)
+            for i in at:
+                found[i] = known[units[i]]
+        return b"".join(found)
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
