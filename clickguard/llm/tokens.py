@@ -7,14 +7,15 @@ import re
 import string
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
 SEGMENT = 1 << 20
 """Characters of a long text that are encoded at a time."""
 
-CACHED_UNITS = 1_500_000
-"""Most words whose ids a worker remembers; beyond that it starts afresh."""
+CACHED_UNITS = 2_000_000
+"""Most words whose ids a worker remembers; beyond that it forgets those it met last."""
 
 _SPACE_RUN = re.compile(r"\s ")
 
@@ -86,8 +87,9 @@ class TextEncoder:
 
     def _segment(self, text: str) -> bytes:
         if len(self._after_space) + len(self._whole) > CACHED_UNITS:
-            self._after_space.clear()
-            self._whole.clear()
+            # Frequent words were met early.
+            self._after_space = dict(islice(self._after_space.items(), CACHED_UNITS // 2))
+            self._whole = {}
         if _SPACE_RUN.search(text):
             first, rest = _units(text), []
         else:
