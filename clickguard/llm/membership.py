@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from clickguard.llm.shingles import mix
 
-BITS = 26
-"""The filter has 2**BITS bits, whatever the size of the set."""
+BITS = 24
+"""The filter has 2**BITS bits, whatever the size of the set.
 
-PARTS = 4
+A set of more numbers than that is hardly filtered: results stay right, but
+more rows are shuffled.  Raise it where driver and workers have the memory.
+"""
+
+PARTS = 2
 
 
 def _places(numbers: np.ndarray) -> np.ndarray:
