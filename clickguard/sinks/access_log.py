@@ -30,6 +30,12 @@ def _order() -> list:
 _COLS = [f.name for f in ACCESS_LOG_SCHEMA.fields]
 
 
+def _date_key(text: str) -> tuple[int, int, int]:
+    """A date's text as numbers: years above 9999 have a sign and sort wrongly as text."""
+    year, month, day = text.rsplit("-", 2)
+    return int(year), int(month), int(day)
+
+
 def _event_date(ts: F.Column) -> F.Column:
     """UTC calendar date of ``ts`` as text, independent of the session zone."""
     return F.date_format(
@@ -89,7 +95,8 @@ class AccessLog:
         if start is not None or end is not None:
             lo = None if start is None else _date_text(start)
             hi = None if end is None else _date_text(end)
-            parts = [p for p in self.table.partitions() if (lo is None or p >= lo) and (hi is None or p <= hi)]
+            within = lambda p: (lo is None or _date_key(p) >= _date_key(lo)) and (hi is None or _date_key(p) <= _date_key(hi))
+            parts = [p for p in self.table.partitions() if within(p)]
         df = self.table.read(parts)
         if ip is not None:
             df = df.where(F.col("ip") == ip)

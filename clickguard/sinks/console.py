@@ -10,13 +10,13 @@ def preview(
     sdf: DataFrame,
     output_mode: str = "update",
     timeout_seconds: float | None = 20.0,
-    num_rows: int = 20,
     checkpoint: str | None = None,
     capture_path: str | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Print each micro-batch's rows untruncated and return the running query.
+    """Print all rows of each micro-batch untruncated and return the running query.
 
+    Rows are fetched one partition at a time, so the driver never holds a batch.
     Waits ``timeout_seconds`` (forever when None) but never stops the query
     itself.  ``capture_path`` additionally writes every printed batch to a
     Parquet folder partitioned by batch id so that a run can be audited later.
@@ -25,11 +25,15 @@ def preview(
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               "-------------------------------------------")
-        batch.show(num_rows, truncate=False)
-        if capture_path is not None:
-            batch.write.mode("overwrite").parquet(
-                f"{capture_path}/batch_id={batch_id}"
-            )
+        batch = batch.persist()
+        try:
+            print(*batch.columns, sep=" | ")
+            for row in batch.toLocalIterator():
+                print(*row, sep=" | ")
+            if capture_path is not None:
+                batch.write.mode("overwrite").parquet(f"{capture_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     w = sdf.writeStream.outputMode(output_mode).foreachBatch(show)
     if checkpoint is not None:

@@ -21,6 +21,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Temporary folders of local sessions without the setting, which can't be changed while they run.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,8 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "so that tables and stream checkpoints survive executor loss"
             )
-        root = tempfile.mkdtemp(prefix="clickguard-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId) or tempfile.mkdtemp(prefix="clickguard-")
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root.rstrip("/")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BASE = 1575987200  # epoch second the burst scenario is laid out from
+BASE = 1772409600  # epoch second that burst times count from
 
 
 def ts(seconds: float | None) -> dt.datetime | None:
@@ -29,15 +29,9 @@ def bans(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def burst_scenario(spark: SparkSession) -> DataFrame:
-    """44 clicks of one address: one before a burst, 40 in it, then three stragglers."""
-    ip = "192.241.194.9"
-    rows = [("https://example-000.com/", ip, "click", BASE + 19)]
-    for i in range(40):
-        rows.append((f"https://example-{i + 1:03d}.com/", ip, "click", BASE + 20 + i // 2))
-    rows.append(("https://example-041.com/", ip, "click", BASE + 120))
-    rows.append(("https://example-042.com/", ip, "click", BASE + 640))
-    rows.append(("https://example-043.com/", ip, "click", BASE + 12800))
-    return clicks(spark, rows)
+    """One made-up address: 20 clicks in one window, 21 in a later one, and single clicks around them."""
+    times = [3.0] + [10 + i * 0.5 for i in range(20)] + [50 + i * 0.4 for i in range(21)] + [300.0, 655.0, 700.0]
+    return clicks(spark, [(f"/page/{i}", "10.7.7.7", "click", BASE + t) for i, t in enumerate(times)])
 
 
 def seconds_of(df: DataFrame, col: str = "event_time") -> DataFrame:

@@ -9,13 +9,10 @@ from clickguard.plans import decoding as plans
 from clickguard.sources.json_files import read_click_files
 from clickguard.sources.messages import decode_messages, key_view, payload_view
 
-# Made up for the test: the payload shape producers send, an object re-quoted
-# as a string whose final quote is itself escaped (not valid JSON).
-SAMPLE_VALUE = (
-    '"{\\"type\\": \\"click\\", \\"ip\\": \\"127.0.0.1\\", \\"event_time\\": 1573640787, '
-    '\\"url\\": \\"https://example-071.com/\\"}\\"'
-)
-SAMPLE_KEY = '"\\"127.0.0.1\\""'
+# Made up for the test: an object quoted as a string whose final quote is
+# itself escaped, which isn't valid JSON.
+SAMPLE_VALUE = r'"{\"url\": \"/shop/basket?item=7\", \"event_time\": 1772410805, \"type\": \"view\", \"ip\": \"10.4.0.9\"}\"'
+SAMPLE_KEY = r'"\"10.4.0.9\""'
 
 
 def _messages(spark, values, keys=None):
@@ -39,10 +36,10 @@ def _decode(spark, values, strict=False):
 
 
 def test_requoted_payload_and_key(spark):
-    assert _decode(spark, [SAMPLE_VALUE]) == [("https://example-071.com/", "127.0.0.1", 1573640787, "click")]
+    assert _decode(spark, [SAMPLE_VALUE]) == [("/shop/basket?item=7", "10.4.0.9", 1772410805, "view")]
     assert _decode(spark, [SAMPLE_VALUE], strict=True) == [(None, None, None, None)]
     keys = key_view(_messages(spark, [SAMPLE_VALUE, "x"], [SAMPLE_KEY, None])).orderBy("offset").collect()
-    assert [k.client_id for k in keys] == ["127.0.0.1", None]
+    assert [k.client_id for k in keys] == ["10.4.0.9", None]
 
 
 def test_plain_and_requoted_objects(spark):

@@ -18,27 +18,25 @@ def _windows(df):
     )
 
 
+def _ban_starts(df, rule):
+    found = detections(window_counts(df, rule), rule).select(F.unix_seconds("event_time")).collect()
+    return sorted(r[0] - BASE for r in found)
+
+
 def test_burst_windows_default_rule(spark):
-    got = _windows(window_counts(burst_scenario(spark)))
-    assert got == [
-        (1, False, 10, 20),
-        (20, False, 20, 30),
-        (20, False, 30, 40),
-        (1, False, 120, 130),
-        (1, False, 640, 650),
-        (1, False, 12800, 12810),
+    assert _windows(window_counts(burst_scenario(spark))) == [
+        (1, False, 0, 10),
+        (20, False, 10, 20),
+        (21, True, 50, 60),
+        (1, False, 300, 310),
+        (1, False, 650, 660),
+        (1, False, 700, 710),
     ]
-    assert detections(window_counts(burst_scenario(spark))).count() == 0
+    assert _ban_starts(burst_scenario(spark), DEFAULT_RULE) == [60]
 
 
 def test_burst_windows_strict_rule(spark):
-    got = _windows(window_counts(burst_scenario(spark), STRICT_RULE))
-    assert [w for w in got if w[1]] == [(20, True, 20, 30), (20, True, 30, 40)]
-    starts = sorted(
-        r[0] - BASE for r in detections(window_counts(burst_scenario(spark), STRICT_RULE), STRICT_RULE)
-        .select(F.unix_seconds("event_time")).collect()
-    )
-    assert starts == [20, 30]
+    assert _ban_starts(burst_scenario(spark), STRICT_RULE) == [10, 50]
 
 
 def test_threshold_is_strict(spark):

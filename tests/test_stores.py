@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,12 @@ def test_log_files_are_ordered(spark, odd_dir):
         t = pq.read_table(path, columns=["ip", "event_time", "url"]).to_pylist()
         keys = [(r["ip"], -r["event_time"].timestamp(), r["url"]) for r in t]
         assert keys == sorted(keys), path
+
+
+def test_scan_keeps_years_above_9999(spark):
+    log = AccessLog(spark, work_folder(spark, "access-log-years"))
+    rows = spark.sql(
+        "SELECT 'a' ip, 'click' event_type, timestamp_seconds(t) event_time, '/x' url, false is_bot FROM VALUES (1600000000L), (1772409600000L) v(t)"
+    )
+    log.save(rows, "errorifexists")
+    assert log.scan(start=dt.datetime(2020, 1, 1)).count() == 2

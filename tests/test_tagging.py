@@ -47,10 +47,8 @@ def test_burst_scenario_under_strict_rule(spark):
     dets = detections(window_counts(ev, STRICT_RULE), STRICT_RULE)
     tagged = tag_with_history(ev, dets, STRICT_RULE.ban_seconds)
     rows = sorted((r.t - BASE, r.is_bot) for r in tagged.select(F.unix_seconds("event_time").alias("t"), "is_bot").collect())
-    rows = [r for r in rows if r[0] < 12800]
-    assert len(rows) == 43
-    assert sum(b for _, b in rows) == 41
-    assert rows[0] == (19, False) and rows[-1] == (640, False)
+    # Bans cover 10 to 610 and 50 to 650.
+    assert [t for t, is_bot in rows if not is_bot] == [3, 655, 700]
 
 
 def test_history_matches_brute_force(spark):
