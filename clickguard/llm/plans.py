@@ -38,9 +38,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_quality(docs: DataFrame, labels: DataFrame):
     """Quality weights from the documents outside the held-out fold."""
-    known = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    seen = docs.select("doc_id", "text").filter(fold(F.col("doc_id")) != 0)
-    return quality.fit(seen.join(known, "doc_id", "left"), "text", "doc_id", F.col("quality") == 1)
+    seen = docs.filter(fold(F.col("doc_id")) != 0)
+    return quality.fit(seen, "text", "doc_id", labels.filter("quality = 1").select("doc_id"))
 
 
 def tokenizer_file(name: str) -> str:

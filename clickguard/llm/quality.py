@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.common import bounded_batches, uniform
@@ -105,25 +105,30 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(rows, pa.binary()), batch["trusted"], batch["web"]], ["vector", "trusted", "web"])
 
 
-def fit(examples: DataFrame, text: str, key: str, trusted: Column, sample_docs: int = SAMPLE_DOCS) -> np.ndarray | None:
-    """Fit a model on ``examples``.
+def fit(docs: DataFrame, text: str, key: str, trusted: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray | None:
+    """Fit a model on ``docs``.
 
-    ``trusted`` marks the known good documents; every example, marked or not,
-    may serve as web text.  Both samples are drawn by a hash of ``key`` and
-    hold about ``sample_docs`` documents at most.  Returns None if there is no
-    trusted document.
+    The only column of ``trusted`` has the keys of the known good documents;
+    every document, trusted or not, may serve as web text.  Both samples are
+    drawn by a hash of the key and hold about ``sample_docs`` documents at most.
+    Documents with a null key aren't used.  Returns None if no document is
+    trusted.
     """
-    bounded_batches(examples.sparkSession)
-    marked = examples.select(F.col(text).alias("text"), F.col(key).alias("key"), F.coalesce(trusted, F.lit(False)).alias("trusted"))
+    bounded_batches(docs.sparkSession)
+    good = trusted.select(F.col(trusted.columns[0]).alias("key"), F.lit(True).alias("trusted")).distinct()
+    keys = docs.select(F.col(key).alias("key")).filter("key IS NOT NULL")
+    marked = keys.join(good, "key", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     n = marked.agg(F.count_if("trusted").alias("trusted"), F.count(F.lit(1)).alias("web")).first()
     if not n["trusted"]:
         return None
-    chosen = marked.withColumns(
+    drawn = marked.distinct().withColumns(
         {
             "trusted": F.col("trusted") & (uniform(F.col("key"), seed=1) < min(1.0, sample_docs / n["trusted"])),
             "web": uniform(F.col("key"), seed=2) < min(1.0, sample_docs / n["web"]),
         }
-    ).filter("trusted or web")
+    )
+    # The keys of a bounded sample are sent to the texts, not texts to the keys.
+    chosen = docs.select(F.col(text).alias("text"), F.col(key).alias("key")).join(F.broadcast(drawn.filter("trusted or web")), "key")
     rows = chosen.select("text", "trusted", "web").mapInArrow(_vectors, "vector binary, trusted boolean, web boolean").toPandas()
     x = np.stack([np.frombuffer(v, np.float32) for v in rows["vector"]]).astype(np.float32)
     order = np.lexsort(x[:, :64].T)  # the order of arrival doesn't matter

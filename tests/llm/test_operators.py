@@ -186,7 +186,7 @@ def test_classifiers_on_held_out_documents(spark):
     guess = language.predict(docs.filter("doc_id % 5 = 0 OR doc_id > 800"), "text", model).collect()
     assert np.mean([r.lang_pred == r.lang for r in guess if r.doc_id < 800]) > 0.95
     assert {r.lang_pred for r in guess if r.doc_id >= 900} == {"und"}
-    weights = quality.fit(train, "text", "doc_id", F.col("good") == 1)
+    weights = quality.fit(train, "text", "doc_id", train.filter("good = 1").select("doc_id"))
     scored = [r for r in quality.score(docs, "text", weights).collect() if r.doc_id % 5 == 0 and r.good is not None]
     assert np.mean([(r.score >= quality.ACCEPT) == bool(r.good) for r in scored]) > 0.9
 
@@ -196,5 +196,5 @@ def test_empty_tables(spark, odd_docs):
     assert packing.pack(none, "doc_id", "text", tokenizer("byte_bpe_50k.json"), 1).count() == 0
     assert jaccard.near_duplicates(none, "doc_id", "text").count() == 0
     assert language.fit(none, "text", "source", "doc_id").languages == []
-    assert quality.fit(none, "text", "doc_id", F.lit(True)) is None
+    assert quality.fit(none, "text", "doc_id", odd_docs.select("doc_id")) is None
     assert mixing.repeated_documents(none, "doc_id", "text", "source").count() == 0
