@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickguard.schemas import WIRE_SCHEMA
 
@@ -27,6 +28,13 @@ from clickguard.schemas import WIRE_SCHEMA
 # on the first line (Java's '.' stops at line terminators).
 _QUOTED = r'^"(.+)"'
 
+# The wire schema with the time as the whole number that producers send.
+_WHOLE_SECONDS = T.ArrayType(
+    T.StructType([T.StructField(f.name, T.LongType() if f.name == "event_time" else f.dataType) for f in WIRE_SCHEMA.fields])
+)
+# Timestamps count microseconds in 64 bits.
+_MOST_SECONDS = (2**63 - 1) // 1_000_000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,11 +53,24 @@ def parse_click(payload: Column | str) -> Column:
     """Parse payload text against the wire schema.
 
     Missing fields are null and extra fields ignored.  ``event_time`` must be
-    a JSON integer of epoch seconds; a quoted, fractional or null time is
-    null while the other fields stay.  Text that is not a JSON object gives a
-    struct of nulls; null or empty text gives a null struct.
+    a JSON integer of epoch seconds; a quoted, fractional, null or
+    unrepresentable time is null while the other fields stay.  Text that is
+    not exactly one JSON object gives nulls.
     """
-    return F.from_json(_col(payload), WIRE_SCHEMA)
+    # A parser stops after the first value.  Between brackets and before a
+    # null, text of one object gives a list of that object and the null.
+    listed = F.concat(F.lit("["), _col(payload), F.lit(",null]"))
+    found = F.from_json(listed, _WHOLE_SECONDS, {"allowSingleQuotes": "false"})
+    # The lambda binds the list, so that each payload is parsed once.
+    return F.transform(F.array(found), _only_click).getItem(0)
+
+
+def _only_click(found: Column) -> Column:
+    click = found.getItem(0)
+    seconds = click.getField("event_time")
+    time = F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))
+    fields = [(time if f.name == "event_time" else click.getField(f.name)).alias(f.name) for f in WIRE_SCHEMA.fields]
+    return F.when((F.size(found) == 2) & found.getItem(1).isNull() & click.isNotNull(), F.struct(*fields))
 
 
 def strict_click(text: Column | str) -> Column:
@@ -64,7 +85,7 @@ def strict_click(text: Column | str) -> Column:
         F.when(kind == F.lit("STRING"), F.try_variant_get(variant, "$", "string"))
         .when(kind.startswith("OBJECT"), _col(text))
     )
-    return F.from_json(inner, WIRE_SCHEMA)
+    return parse_click(inner)
 
 
 def explode_click(parsed: Column | str) -> Column:

@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clickguard.functions.payload import clean_key
+from clickguard.functions.payload import clean_key, explode_click, lenient_payload, parse_click, strict_click
 from clickguard.operators.quality import decode_error_counts, split_rejects
 from clickguard.plans import decoding as plans
 from clickguard.sources.json_files import read_click_files
@@ -138,3 +138,24 @@ def test_topic_queries_on_dataset(spark, small_dir):
     assert counts.n_messages == n and counts.n_unparsed > 0
     rejects = plans.decode_rejects(spark, small_dir)
     assert rejects.where("ip IS NOT NULL AND event_time IS NOT NULL AND url IS NOT NULL").count() == 0
+
+
+def test_only_one_whole_object_with_a_numeric_time_is_a_click(spark):
+    import json
+
+    # Payloads made up for the test.
+    good = '{"url":"/x","ip":"10.9.8.7","event_time":1772452800,"type":"view"}'
+    timeless = [good.replace("1772452800", t) for t in ('"2026-03-02T12:00:00Z"', '"2026"', "1.5", "null", str(-(2**63)), "9" * 30)]
+    broken = [good + " junk", good + good, good + "," + good, good + "] x", good.replace('"', "'"), f"[{good}]", "null", "{bad", ""]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate([good, *timeless, *broken])], "i int, text string")
+    quoted = spark.createDataFrame([(i, json.dumps(text)) for i, text in enumerate([good, *timeless, *broken])], "i int, text string")
+    decoded = [
+        rows.select("i", explode_click(parse_click("text"))),
+        rows.select("i", explode_click(strict_click("text"))),
+        quoted.select("i", explode_click(parse_click(lenient_payload("text")))),
+        quoted.select("i", explode_click(strict_click("text"))),
+    ]
+    for clicks in decoded:
+        got = [(r.url, r.ip, r.event_time is not None, r.type) for r in clicks.orderBy("i").collect()]
+        want = [("/x", "10.9.8.7", True, "view")] + [("/x", "10.9.8.7", False, "view")] * len(timeless) + [(None, None, False, None)] * len(broken)
+        assert got == want
