@@ -7,24 +7,19 @@ Two forms exist.
   list.  An address without bans gets a null flag, and an address with *n*
   ban rows gives *n* rows per event.
 * :func:`tag_with_history` gives exactly one row per event: true when any
-  ban of the address covers it.  It is an as-of lookup (the latest ban start
-  at or before the event), computed with a running maximum over events and
-  bans sorted together, never with a join that pairs every event with every
-  ban.  To keep a hot address from landing in one task, rows are partitioned
-  by address *and* a time slice whose width follows the data (the busiest
-  address-slice stays within a target row count); every ban is copied into
-  the few slices it can reach, so each slice sees all bans that may cover its
-  events.
+  ban of the address covers it.  Time is cut into slots as long as a ban, so
+  a ban reaches its own slot and the next.  Per address and slot it is enough
+  to know the earliest ban that begins inside and the latest end of those
+  begun in the slot before: one left join on a unique key, which Spark may
+  broadcast, or split where an address is very busy.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.bans import ban_covers
+from clickguard.functions.bans import ban_covers, epoch_second
 from clickguard.operators.broadcast import bounded_broadcast
 
 
@@ -51,98 +46,35 @@ def tag_with_bans(
     return joined.select(*[events[c] for c in events.columns], flag.alias("is_bot"))
 
 
-# Candidate time-slice widths, widest first; each divides a minute or an hour.
-SLICE_SECONDS = (600, 300, 120, 60, 30, 15, 10, 5, 2, 1)
-# Rows of one address and slice that one task should sort at most.
-SLICE_TARGET_ROWS = 2_000_000
-
-
-def history_slice_seconds(
-    events: DataFrame,
-    ban_seconds: int = 600,
-    target_rows: int = SLICE_TARGET_ROWS,
-    time_column: str = "event_time",
-) -> int:
-    """The widest time slice whose busiest (address, slice) stays within ``target_rows``.
-
-    Measured with one aggregation over two columns: the busiest address-minute
-    of ``events``.  Wider slices copy each ban into fewer slices; narrower
-    ones split a very busy address over more tasks.
-    """
-    minute = F.floor(F.unix_seconds(F.col(time_column)) / F.lit(60))
-    busiest = (
-        events.where(F.col("ip").isNotNull() & F.col(time_column).isNotNull())
-        .groupBy("ip", minute.alias("_m"))
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-    )
-    for width in SLICE_SECONDS:
-        if width <= ban_seconds and (busiest or 0) * width <= target_rows * 60:
-            return width
-    return SLICE_SECONDS[-1]
-
-
 def tag_with_history(
     events: DataFrame,
     bans: DataFrame,
     ban_seconds: int = 600,
-    bucket_seconds: int | None = None,
     time_column: str = "event_time",
 ) -> DataFrame:
     """One row per event with ``is_bot``: covered by any ban of its address.
 
     A ban at ``d`` covers an event at ``t`` when ``d <= t`` and the event's
     epoch second is below ``d``'s plus ``ban_seconds``.  Events without an
-    address or a time are never covered.  Bans with a null address are
-    ignored.  ``bucket_seconds`` sets the time slice that splits one
-    address's rows over tasks (chosen from the data by
-    :func:`history_slice_seconds` when not given); each ban is copied into
-    ``ceil(ban_seconds / bucket_seconds) + 1`` slices.
+    address or a time are never covered.  Bans without either are ignored.
     """
-    if bucket_seconds is None:
-        bucket_seconds = history_slice_seconds(events, ban_seconds, time_column=time_column)
-    cols = events.columns
-    w_us = bucket_seconds * 1_000_000
-    # Exact integer floor division, also for times far from the epoch.
-    bucket = F.expr(f"(unix_micros(_t) - pmod(unix_micros(_t), {w_us}L)) div {w_us}L")
-    reach = math.ceil(ban_seconds / bucket_seconds) + 1
-
-    ev = events.select(
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
-        F.col("ip").alias("_ip"),
-        F.col(time_column).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_ban"),
-    ).withColumn("_bucket", bucket)
 
-    bn = (
-        bans.where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
-        .select(F.col("ip").alias("_ip"), F.col("event_time").alias("_t"))
-        .dropDuplicates()
-        .withColumn("_first", bucket)
-        .select(
-            F.lit(None).cast(ev.schema["_row"].dataType).alias("_row"),
-            "_ip",
-            "_t",
-            F.lit(0).alias("_kind"),
-            F.col("_t").alias("_ban"),
-            F.explode(F.sequence(F.col("_first"), F.col("_first") + F.lit(reach - 1))).alias(
-                "_bucket"
-            ),
-        )
-    )
+    def slot(time: Column) -> Column:
+        second = epoch_second(time)
+        return ((second - F.pmod(second, F.lit(ban_seconds))) / ban_seconds).cast("long")
 
-    w = (
-        Window.partitionBy("_ip", "_bucket")
-        .orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.col("event_time")
+    own = F.struct(slot(start).alias("slot"), start.alias("begins"), F.lit(None).cast("long").alias("ends"))
+    following = F.struct(
+        (slot(start) + 1).alias("slot"), F.lit(None).cast("timestamp").alias("begins"), (epoch_second(start) + ban_seconds).alias("ends")
     )
-    latest = F.max("_ban").over(w)
-    tagged = (
-        ev.unionByName(bn)
-        .select("_row", "_kind", "_t", latest.alias("_latest"))
-        .where(F.col("_kind") == 1)
+    reach = (
+        bans.where(F.col("ip").isNotNull() & start.isNotNull())
+        .select(F.col("ip").alias("_ban_ip"), F.inline(F.array(own, following)))
+        .groupBy("_ban_ip", F.col("slot").alias("_ban_slot"))
+        .agg(F.min("begins").alias("_ban_begins"), F.max("ends").alias("_ban_ends"))
     )
-    flag = F.coalesce(ban_covers(F.col("_t"), F.col("_latest"), ban_seconds), F.lit(False))
-    return tagged.select(*[F.col("_row").getField(c).alias(c) for c in cols], flag.alias("is_bot"))
+    time = events[time_column]
+    joined = events.join(reach, (events["ip"] == F.col("_ban_ip")) & (slot(time) == F.col("_ban_slot")), "left")
+    covered = F.coalesce(time >= F.col("_ban_begins"), F.lit(False)) | F.coalesce(epoch_second(time) < F.col("_ban_ends"), F.lit(False))
+    return joined.select(*[events[c] for c in events.columns], covered.alias("is_bot"))

@@ -56,7 +56,7 @@ def test_history_matches_brute_force(spark):
     events = [("u%d" % i, rng.choice(["a", "b", "c", None]), "click", rng.choice([None] + [rng.uniform(0, 5000)] * 8))
               for i in range(600)]
     ban_rows = [(rng.choice(["a", "b", "c"]), float(rng.randrange(0, 5000))) for _ in range(30)]
-    got = sorted((r.url, r.is_bot) for r in tag_with_history(clicks(spark, events), bans(spark, ban_rows), 600, 45).collect())
+    got = sorted((r.url, r.is_bot) for r in tag_with_history(clicks(spark, events), bans(spark, ban_rows), 600).collect())
     want = []
     for u, ip, _, t in events:
         hit = ip is not None and t is not None and any(
@@ -91,14 +91,9 @@ def test_ban_table_broadcast_only_within_bound(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_slice_width_follows_the_busiest_address(spark):
-    from clickguard.operators.tagging import history_slice_seconds
-
-    busy = clicks(spark, [("u", "gw", "click", 120 + i * 0.5) for i in range(100)] + [("u", "a", "click", 5)])
-    assert history_slice_seconds(busy, 600, target_rows=10_000) == 600
-    assert history_slice_seconds(busy, 600, target_rows=10) == 5
-    assert history_slice_seconds(busy, 600, target_rows=1) == 1
+def test_history_needs_no_window(spark, capsys):
     ev = clicks(spark, [("u", "gw", "click", t) for t in (100, 119.5, 130, 700, 731)])
-    b = bans(spark, [("gw", 120), ("gw", 130.5)])
-    for width in (1, 5, 600):
-        assert _flags(tag_with_history(ev, b, 600, width)) == [False, False, True, True, False]
+    tagged = tag_with_history(ev, bans(spark, [("gw", 120), ("gw", 130.5)]))
+    tagged.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert _flags(tagged) == [False, False, True, True, False]
