@@ -9,18 +9,19 @@ entry.  Two expiry policies exist:
   expiry back to that detection plus ``ttl``.
 
 Both are replayed in event time, so a replay up to a given instant always
-gives the same list.  A gap of at least ``ttl`` between two consecutive
-detections of an address always starts a new entry under either policy, so
-the history first splits into independent runs with one windowed pass.  The
-refreshed policy is then one aggregation per run.  The created policy needs
-a sequential fold inside a run (whether a detection opens an entry depends on
-the entry before it); runs are bounded by the detection cadence (at most one
-detection per address and window), and the fold runs over the run's sorted
-times with ``aggregate`` inside the JVM.
+gives the same list.  Under the refreshed policy an entry ends exactly where
+two consecutive detections lie at least ``ttl`` apart, which is one windowed
+pass.  Under the created policy whether a detection opens an entry depends on
+the entry before it, so sorted detections are read in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,63 @@ def _runs(detections: DataFrame, ttl_seconds: int) -> DataFrame:
     )
 
 
+def replayed(detections: DataFrame, ttl_seconds: int = 600, stored: DataFrame | None = None) -> DataFrame:
+    """Entries that live ``ttl_seconds`` from their creation, by replaying detections in time order.
+
+    An address of ``stored`` (``ip, created_at, event_time``; one row each)
+    starts with that entry, which is returned too, brought up to date.
+    Addresses without a detection are left out.  Each task reads its sorted
+    detections once and remembers only the open entry.
+    """
+    ttl = ttl_seconds * 1_000_000
+    puts = (
+        detections.where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+        .select("ip", F.unix_micros("event_time").alias("at"))
+        .distinct()
+    )
+    if stored is None:
+        puts = puts.withColumns({"created": F.lit(None).cast("long"), "latest": F.lit(None).cast("long")})
+    else:
+        open_entries = stored.select("ip", F.unix_micros("created_at").alias("created"), F.unix_micros("event_time").alias("latest"))
+        puts = puts.join(open_entries, "ip", "left")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ip, created, latest = None, 0, 0
+        for batch in batches:
+            found = []
+            at = batch["at"].to_numpy()
+            addresses = pc.run_end_encode(batch["ip"])
+            i = 0
+            for address, end in zip(addresses.values.to_pylist(), addresses.run_ends.to_pylist()):
+                if address != ip:
+                    if ip is not None:
+                        found.append((ip, created, latest))
+                    ip, created, latest = address, batch["created"][i].as_py(), batch["latest"][i].as_py()
+                    if created is None:
+                        created = latest = int(at[i])
+                while i < end:
+                    if at[i] >= created + ttl:
+                        found.append((ip, created, latest))
+                        created = latest = int(at[i])
+                    i += int(np.searchsorted(at[i:end], created + ttl))
+                    latest = max(latest, int(at[i - 1]))
+            yield _batch(found)
+        if ip is not None:
+            yield _batch([(ip, created, latest)])
+
+    ordered = puts.repartition("ip").sortWithinPartitions("ip", "at")
+    found = ordered.mapInArrow(entries, "ip string, created long, latest long")
+    created, latest = F.timestamp_micros("created"), F.timestamp_micros("latest")
+    return found.select(
+        "ip", created.alias("created_at"), (created + seconds(ttl_seconds)).alias("expires_at"), latest.alias("event_time")
+    )
+
+
+def _batch(rows: list[tuple[str, int, int]]) -> pa.RecordBatch:
+    ip, created, latest = zip(*rows) if rows else ((), (), ())
+    return pa.record_batch([pa.array(ip, pa.string()), pa.array(created, pa.int64()), pa.array(latest, pa.int64())], ["ip", "created", "latest"])
+
+
 def ban_entries(
     detections: DataFrame, ttl_seconds: int = 600, expiry: str = "created"
 ) -> DataFrame:
@@ -55,45 +113,12 @@ def ban_entries(
     if expiry not in _POLICIES:
         raise ValueError(f"expiry must be one of {_POLICIES}")
     ttl = seconds(ttl_seconds)
-    runs = _runs(detections, ttl_seconds)
     if expiry == "refreshed":
-        return runs.groupBy("ip", "run").agg(
+        return _runs(detections, ttl_seconds).groupBy("ip", "run").agg(
             F.min("d").alias("created_at"), F.max("d").alias("event_time")
         ).select("ip", "created_at", (F.col("event_time") + ttl).alias("expires_at"), "event_time")
 
-    # Fold over the sorted times of one run.  The accumulator is the list of
-    # entries so far as (created_at, last detection); a detection at or after
-    # the open entry's expiry opens a new one, otherwise it updates the last.
-    per_run = runs.groupBy("ip", "run").agg(F.array_sort(F.collect_list("d")).alias("ds"))
-    entry_t = "struct<created_at:timestamp,event_time:timestamp>"
-    first = F.struct(
-        F.element_at("ds", 1).alias("created_at"), F.element_at("ds", 1).alias("event_time")
-    )
-
-    def step(acc, d):
-        last = F.element_at(acc, -1)
-        return F.when(
-            d >= last.getField("created_at") + ttl,
-            F.concat(acc, F.array(F.struct(d.alias("created_at"), d.alias("event_time")))),
-        ).otherwise(
-            F.concat(
-                F.slice(acc, 1, F.size(acc) - 1),
-                F.array(F.struct(last.getField("created_at").alias("created_at"), d.alias("event_time"))),
-            )
-        )
-
-    folded = per_run.select(
-        "ip",
-        F.aggregate(F.slice("ds", 2, F.size("ds")), F.array(first).cast(f"array<{entry_t}>"), step).alias(
-            "entries"
-        ),
-    )
-    return folded.select("ip", F.explode("entries").alias("e")).select(
-        "ip",
-        F.col("e.created_at").alias("created_at"),
-        (F.col("e.created_at") + ttl).alias("expires_at"),
-        F.col("e.event_time").alias("event_time"),
-    )
+    return replayed(detections, ttl_seconds)
 
 
 def live_entries(

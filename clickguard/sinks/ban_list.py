@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickguard.functions.bans import seconds
+from clickguard.operators.expiry import replayed
 from clickguard.schemas import BAN_ENTRY_SCHEMA, conform
 from clickguard.sinks.versioned import TableExistsError, VersionedTable
 
@@ -48,25 +48,16 @@ class BanList:
 
     def merged(self, detections: DataFrame) -> DataFrame:
         """The list after putting ``detections`` (``ip, event_time``)."""
-        ttl = seconds(self.ttl_seconds)
-        new = (
-            detections.where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
-            .groupBy("ip")
-            .agg(F.max("event_time").alias("_new_max"), F.min("event_time").alias("_new_min"))
-        )
         old = self.entries()
-        j = old.join(new, "ip", "full")
-        created = (
-            F.when(F.col("_new_min").isNull(), F.col("created_at"))
-            .when(F.col("created_at").isNull(), F.col("_new_min"))
-            .when(F.col("expires_at") > F.col("_new_min"), F.col("created_at"))
-            .otherwise(F.col("_new_min"))
-        )
-        return j.select(
+        put = replayed(detections, self.ttl_seconds, stored=old)
+        newest = F.max_by(F.struct("event_time", "created_at", "expires_at"), "created_at").alias("entry")
+        put = put.groupBy("ip").agg(newest, F.max("event_time").alias("greatest"))
+        return old.join(put, "ip", "full").select(
             "ip",
-            F.greatest("event_time", "_new_max").alias("event_time"),
-            created.alias("created_at"),
-        ).withColumn("expires_at", F.col("created_at") + ttl)
+            F.coalesce("greatest", "event_time").alias("event_time"),
+            F.coalesce("entry.created_at", "created_at").alias("created_at"),
+            F.coalesce("entry.expires_at", "expires_at").alias("expires_at"),
+        )
 
     def upsert(self, detections: DataFrame, batch_id: int | None = None, writer: str = "batch") -> bool:
         """Merge ``detections`` and publish; returns False for a replayed batch."""

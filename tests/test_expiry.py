@@ -88,3 +88,26 @@ def test_expiry_matches_sequential_replay(spark):
                 if c <= as_of < e:
                     want_live.append((ip, c, e, last))
         assert live == sorted(want_live), policy
+
+
+def test_ban_store_equals_replay_however_history_is_split(spark):
+    import random
+
+    from clickguard.sinks.ban_list import BanList
+    from clickguard.storage import work_folder
+
+    rng = random.Random(5)
+    rows = sorted(((rng.choice("abc"), 10 * rng.randrange(400)) for _ in range(60)), key=lambda r: r[1])
+    store = BanList(spark, work_folder(spark, "test_replay") + "/bans").create()
+    for first, end in ((0, 7), (7, 40), (40, 60)):
+        store.upsert(bans(spark, rows[first:end]))
+        now = rows[end - 1][1]
+        live = store.entries().where(F.col("expires_at") > F.lit(ts(now)))
+        assert _entries(live) == _entries(live_entries(bans(spark, rows[:end]), ts(now)))
+
+
+def test_replay_of_one_busy_address(spark):
+    times = spark.range(200_000).selectExpr("'a' AS ip", "timestamp_seconds(id * 10) AS event_time")
+    found = ban_entries(times)
+    assert found.count() == -(-200_000 // 60)
+    assert found.where("unix_seconds(event_time) - unix_seconds(created_at) > 590").count() == 0
