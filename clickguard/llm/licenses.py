@@ -1,9 +1,10 @@
 """Licences of files: by their own words, else by the nearest licence file above.
 
-Every line of a text, and every licence file as a whole, is compared with known
-licence notices by the cosine of their TF-IDF weighted words.  A file that
-states no licence takes that of the closest directory, its own first, that has
-a licence file.
+A licence tag (``SPDX-License-Identifier``) names the licence.  Otherwise runs of
+whole lines, and every licence file as a whole, are compared with licence texts
+and notices by the cosine of their TF-IDF weighted words.  A file that states no
+licence takes that of the closest directory, its own first, that has a licence
+file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,19 +22,56 @@ from pyspark.sql import functions as F
 
 from clickguard.llm.common import bounded_batches, stored
 
-#: Common notices by SPDX identifier.
+TEXTS = {f.stem: f.read_text(encoding="utf-8") for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+"""Whole licences by SPDX identifier."""
+
+_GNU = "it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+_GNU_HEADERS = [
+    (f"{short}-{version}", start + _GNU.format(name, number))
+    for short, name, versions in (
+        ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+        ("LGPL", "Library General Public License", ("2.0",)),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "Affero General Public License", ("3.0",)),
+    )
+    for version in versions
+    for number in {version, version.removesuffix(".0")}
+    for start in ("This program is free software: you can redistribute it and/or modify ", "This library is free software; you can redistribute it and/or modify ")
+]
+
+#: Whole licences and common notices by SPDX identifier.
 NOTICES = [
+    *TEXTS.items(),
+    # The Affero licence differs from the GPL mainly by its name.
+    ("AGPL-3.0", re.sub("(?i)GNU General", "GNU Affero General", TEXTS["GPL-3.0"])),
+    *_GNU_HEADERS,
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *(
+        (f"CC-{short}-4.0", text)
+        for short, name in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for text in (
+            f"Licensed under CC {short} 4.0",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License",
+            f"Creative Commons {name} 4.0 International Public License",
+        )
+    ),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -42,7 +81,11 @@ NOTICES = [
 LEAST_COSINE = 0.75
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
+WHOLE_LICENSE = 80
+"""Notices of at least so many words are whole licences; a shorter one counts only where none of them is found."""
+
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9][\w.+:-]*\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)")
 
 
 def _words(text: str) -> list[str]:
@@ -50,33 +93,95 @@ def _words(text: str) -> list[str]:
 
 
 class Matcher:
-    """Finds the notice that a passage resembles most."""
+    """Finds the notice that a text, or a run of its lines, resembles most."""
 
-    def __init__(self, notices: list[tuple[str, str]], lines: int, with_word: dict[str, int]):
-        self.names = [name for name, _ in notices]
+    def __init__(self, notices: list[tuple[str, str]], lines: int, with_word: dict[str, int], least: float):
+        self.names, self.least = [name for name, _ in notices], least
         counts = [Counter(_words(text)) for _, text in notices]
         self.column = {w: i for i, w in enumerate(sorted(set().union(*counts)))}
+        # The notices' own lines count too, so that common words weigh little also among few files.
+        own = [set(words) for _, text in notices for words in _word_lines(text)]
+        lines, with_word = lines + len(own), Counter(with_word) + Counter(w for words in own for w in words)
         self.other = float(np.log(1.0 + lines)) + 1.0
-        self.idf = np.array([np.log((1.0 + lines) / (1.0 + with_word.get(w, 0))) + 1.0 for w in self.column])
+        self.idf = np.array([np.log((1.0 + lines) / (1.0 + with_word[w])) + 1.0 for w in self.column])
+        self.sizes = np.array([count.total() for count in counts])
         self.notices = np.zeros((len(notices), len(self.column)))
         for row, count in zip(self.notices, counts):
             for w, n in count.items():
                 row[self.column[w]] = n * self.idf[self.column[w]]
         self.notices /= np.maximum(1e-9, np.linalg.norm(self.notices, axis=1, keepdims=True))
+        self.shares = np.ascontiguousarray((self.notices**2).T)
+
+    def best(self, text: str, whole: bool) -> tuple[float, str | None]:
+        """The highest cosine and its licence; ``whole`` also compares the text as a whole.
 
-    def best(self, text: str) -> tuple[float, str | None]:
-        """The highest cosine and its licence; a word of no notice weighs as much as the rarest."""
-        counts = Counter(_words(text))
-        x, rest = np.zeros(len(self.column)), 0.0
-        for w, n in counts.items():
-            if (i := self.column.get(w)) is None:
-                rest += (n * self.other) ** 2
-            else:
-                x[i] = n * self.idf[i]
-        if not x.any():
+        A word of no notice weighs as much as the rarest.  The cosine is 0 if no
+        passage can reach the least one.
+        """
+        if tag := _TAG.search(text):
+            return 1.0, tag[1]
+        present = [i for w in set(_words(text)) if (i := self.column.get(w)) is not None]
+        # A passage's cosine is at most the length of the notice's part that it has words of.
+        possible = np.flatnonzero(self.shares[present].sum(axis=0) >= self.least**2 - 1e-9)
+        if not len(possible):
             return 0.0, None
-        cosines = self.notices @ x / np.sqrt(x @ x + rest)
-        return float(min(1.0, cosines.max())), self.names[int(cosines.argmax())]
+        lines = _Lines(self, _word_lines(text))
+        found = (0.0, None)
+        for group in (possible[self.sizes[possible] >= WHOLE_LICENSE], possible[self.sizes[possible] < WHOLE_LICENSE]):
+            cosine, notice = lines.best(group, whole)
+            if cosine > found[0]:
+                found = cosine, self.names[notice]
+            if found[0] >= self.least:
+                break
+        return found
+
+
+def _word_lines(text: str) -> list[list[str]]:
+    """The words of each line that has any."""
+    return [words for line in text.split("\n") if (words := _words(line))]
+
+
+class _Lines:
+    """The lines of one text, as numbered words in one row."""
+
+    def __init__(self, matcher: Matcher, lines: list[list[str]]):
+        self.matcher, known = matcher, len(matcher.column)
+        others: dict[str, int] = {}
+        self.ids = np.array([matcher.column[w] if w in matcher.column else known + others.setdefault(w, len(others)) for line in lines for w in line], dtype=np.int64)
+        self.weights = np.concatenate([matcher.idf, np.full(len(others), matcher.other)])
+        self.starts = np.cumsum([0] + [len(line) for line in lines])
+
+    def best(self, notices: np.ndarray, whole: bool) -> tuple[float, int]:
+        """The highest cosine of a run of lines with one of the notices, and that notice.
+
+        Runs are single lines, and from each line on those just shorter and just
+        longer than the notice.
+        """
+        if not len(notices) or len(self.starts) < 2:
+            return 0.0, -1
+        starts, known = self.starts, len(self.matcher.column)
+        first = np.arange(len(starts) - 1)
+        squares = np.concatenate([[0.0], np.cumsum(self.weights[self.ids] ** 2)])
+        runs = []
+        for notice in notices:
+            row = np.append(self.matcher.notices[notice], 0.0)
+            dots = np.concatenate([[0.0], np.cumsum(row[np.minimum(self.ids, known)] * self.weights[self.ids])])
+            longer = np.minimum(np.searchsorted(starts, starts[:-1] + self.matcher.sizes[notice]), len(starts) - 1)
+            ends = [first + 1, longer, np.maximum(longer - 1, first + 1)]
+            pairs = np.unique(np.concatenate([np.stack([first, end], axis=1) for end in ends] + [np.array([[0, len(starts) - 1]])] * whole), axis=0)
+            a, b = starts[pairs[:, 0]], starts[pairs[:, 1]]
+            # Repeated words only make a run's vector longer than this.
+            bound = (dots[b] - dots[a]) / np.sqrt(squares[b] - squares[a])
+            runs += [(x, i, j, notice) for x, i, j in zip(bound.tolist(), a.tolist(), b.tolist()) if x > 0]
+        best = (0.0, -1)
+        for bound, a, b, notice in sorted(runs, key=lambda run: -run[0]):
+            if bound <= best[0]:
+                break
+            x = np.bincount(self.ids[a:b], minlength=known)
+            x = x * self.weights[: len(x)]
+            cosine = min(1.0, float(self.matcher.notices[notice] @ x[:known] / np.sqrt(x @ x)))
+            best = max(best, (cosine, int(notice)))
+        return best
 
 
 def _line_counts(notices: list[tuple[str, str]]):
@@ -100,8 +205,9 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: floa
     """The licence of every file.
 
     ``files`` has ``path`` and ``text``; other columns are kept, unless called
-    like those added: ``own_license`` and ``cosine`` of the file's own best
-    passage, null and the best cosine if no passage reaches ``least``;
+    like those added: ``own_license`` and ``cosine`` of the file's own licence
+    tag (as it stands, with cosine 1) or best passage, null and a lower cosine
+    if no passage reaches ``least``;
     ``license``, its own or inherited one; ``license_dir``, the directory that
     it was inherited from.  Null texts count as empty.  Files without a path
     inherit nothing.  If a directory has several licence files that state
@@ -111,17 +217,13 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: floa
     bounded_batches(spark)
     counts = files.select("text").mapInArrow(_line_counts(notices), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     with_word = {r["word"]: r["n"] for r in counts.collect()}  # words of the notices only
-    matcher = Matcher(notices, with_word.get("", 0), with_word)
-    # A passage without any of these words cannot reach the least cosine of a notice.
-    telling = re.compile("licen|permi|redistrib|public domain|terms of", re.IGNORECASE)
+    matcher = Matcher(notices, with_word.get("", 0), with_word, least)
 
     @F.pandas_udf("license string, cosine double")
     def own(texts: pd.Series, whole: pd.Series) -> pd.DataFrame:
         rows = []
         for text, is_license in zip(texts, whole):
-            text = text if isinstance(text, str) else ""
-            passages = [line for line in text.split("\n") if telling.search(line)] if telling.search(text) else []
-            cosine, name = max((matcher.best(p) for p in passages + [text] * bool(is_license and passages)), default=(0.0, None), key=lambda m: m[0])
+            cosine, name = matcher.best(text if isinstance(text, str) else "", bool(is_license))
             rows.append((name if cosine >= least else None, cosine))
         return pd.DataFrame(rows, columns=["license", "cosine"])
 

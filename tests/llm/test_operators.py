@@ -175,6 +175,49 @@ def test_licenses_come_from_the_nearest_directory(spark):
     assert found == {"LICENSE": "MIT", "a/LICENSE": "Apache-2.0", "a/b/c.py": "Apache-2.0", "d/e.py": "MIT", "a/own.py": "CC-BY-NC-4.0", None: None}
 
 
+MIT_FILE = """The MIT License (MIT)
+
+Copyright (c) 2019 The Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of
+this software and associated documentation files (the "Software"), to deal in
+the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
+the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
+FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
+IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+GPL_HEADER = """# This file is part of Example.
+#
+# Example is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os
+"""
+
+
+def test_real_license_files_headers_and_tags(spark):
+    """The made-up files hold real licence texts, with a made-up copyright holder."""
+    files = [("LICENSE", MIT_FILE, "MIT"), ("a.py", prose(4, 300), "MIT"), ("b.py", GPL_HEADER + prose(5, 50), "GPL-3.0")]
+    files += [("c.c", "// SPDX-License-Identifier: BSD-2-Clause\nint x;", "BSD-2-Clause")]
+    files += [("d.c", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0-only OR MIT")]
+    for name, text in licenses.TEXTS.items():
+        files += [(f"{name}/COPYING", f"Copyright (c) 2019 The Example Authors\n\n{text}", name), (f"{name}/src/e.py", prose(6, 20), name)]
+    scanned = licenses.scan(spark.createDataFrame([f[:2] for f in files], "path string, text string"))
+    assert {r.path: r.license for r in scanned.collect()} == {path: name for path, _, name in files}
+
+
 def test_classifiers_on_held_out_documents(spark):
     rows = []
     for i in range(400):
