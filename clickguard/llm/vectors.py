@@ -6,8 +6,8 @@ nearly as close as its own.  There, distances read from a small table for each
 part of the query, less the known error of the codes, leave few vectors to
 compare exactly.
 
-Centres and codes are fitted on a bounded sample; every vector is indexed and
-every vector is a query.  Equal vectors are compared once.  Long lists are cut
+Centres and codes are fitted on a bounded sample, for each length of vectors by
+itself; every vector is indexed and every vector is a query.  Equal vectors are compared once.  Long lists are cut
 into blocks that are compared pairwise, each by a task of its own, and only
 counts and one link per vector leave a task.
 """
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from clickguard.llm.components import components
 
 LEAST_COSINE = 0.93
 SAMPLE = 16_000
-"""Most vectors, on average, that centres and codes are fitted on."""
+"""Most vectors, on average, that centres and codes are fitted on; up to twice as many if lengths differ."""
 
 PARTS, CODES = 8, 32
 PROBE_MARGIN = 0.35
@@ -57,12 +58,14 @@ class Quantiser:
     centres: np.ndarray
     books: list[np.ndarray]
     """For each part of a vector, the values its codes stand for."""
+    first: int
+    """The number of the first centre's list; no two indexes share a number."""
 
     @classmethod
-    def fit(cls, x: np.ndarray, lists: int) -> Quantiser:
+    def fit(cls, x: np.ndarray, lists: int, first: int) -> Quantiser:
         centres = _centres(x, lists)
         rest = x - centres[_squares(x, centres).argmin(1)]
-        return cls(centres, [_centres(p, CODES) for p in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)])
+        return cls(centres, [_centres(p, CODES) for p in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)], first)
 
     def parts(self, rest: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rest, len(self.books), axis=1)
@@ -84,10 +87,17 @@ def _unit(rows: list[bytes]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows, those with vectors of one length at a time."""
+    lengths = pc.list_value_length(batch["v"])
+    for length in lengths.unique():
+        yield batch.filter(pc.equal(lengths, length))
+
+
 def _compare(index: Quantiser, number: int, queries, known, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links of queries among known vectors of list ``number``: nodes, link counts and a linked node of each."""
     (q_ids, q), (ids, x, copies) = queries, known
-    centre = index.centres[number]
+    centre = index.centres[number - index.first]
     codes, off = index.encode(x - centre)
     near = index.distances(q - centre, codes) <= np.sqrt(2.0 - 2.0 * least) + off + 1e-6
     near &= q_ids[:, None] != ids
@@ -106,38 +116,43 @@ def _compare(index: Quantiser, number: int, queries, known, least: float) -> tup
 
 
 def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE) -> DataFrame:
-    """Link vectors of the same label whose cosine is at least ``least``.
+    """Link vectors of the same label and length whose cosine is at least ``least``.
 
     Returns for every row ``key``, ``n_links``, the vectors linked to it, and
     ``component_id``, the least key that links reach.  A row is linked with
-    nothing if its label or vector is null, if the vector is zero or holds a
-    component that is null or not finite, or if its length isn't the most
-    common one.  Rows with a null key are left out.
+    nothing if its label or vector is null, or if the vector is zero or holds a
+    component that is null or not finite.  Rows with a null key are left out.
     """
     spark = rows.sparkSession
     bounded_batches(spark)
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label")).filter("id IS NOT NULL")
     bad = F.exists("v", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
     valid = rows.filter(F.col("label").isNotNull() & ~bad & F.exists("v", lambda c: c != 0))
-    usual = valid.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
     lone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if usual is None:
-        return lone
-    valid = valid.filter(F.size("v") == usual["d"])
     distinct = stored(valid.groupBy("label", "v").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
 
-    n = distinct.count()
-    sample = distinct.filter(uniform(F.col("node")) < min(1.0, SAMPLE / n)).orderBy("node").select("v").toPandas()["v"]
-    sample = _unit([np.asarray(v, "<f8").tobytes() for v in (sample if len(sample) else [distinct.first()["v"]])])
-    index = Quantiser.fit(sample, int(np.clip(np.sqrt(n) / 4, 1, max(1, len(sample) // 8))))
-    shared = spark.sparkContext.broadcast(index)
+    lengths = distinct.groupBy(F.size("v").alias("d")).agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"))
+    sizes = {r["d"]: r["n"] for r in lengths.orderBy("d").collect()}
+    if not sizes:
+        return lone
+    # Every length has its part of the sample, and one vector at least.
+    share = F.greatest(F.lit(SAMPLE / sum(sizes.values())), SAMPLE / len(sizes) / F.col("n"))
+    drawn = distinct.withColumn("d", F.size("v")).join(F.broadcast(lengths), "d").filter((uniform(F.col("node")) < share) | (F.col("node") == F.col("least")))
+    samples: dict[int, list[bytes]] = {d: [] for d in sizes}
+    for v in drawn.orderBy("node").select("v").toPandas()["v"]:
+        samples[len(v)].append(np.asarray(v, "<f8").tobytes())
+    indexes: dict[int, Quantiser] = {}
+    first = 0
+    for d, sample in samples.items():
+        indexes[d] = Quantiser.fit(_unit(sample), int(np.clip(np.sqrt(sizes[d]) / 4, 1, max(1, len(sample) // 8))), first)
+        first += len(indexes[d].centres)
+    shared = spark.sparkContext.broadcast(indexes)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for mixed in batches for part in _by_length(mixed)):
             x = _unit([np.asarray(v, "<f8").tobytes() for v in batch["v"].to_pylist()])
-            squares = _squares(x, shared.value.centres)
+            index = shared.value[x.shape[1]]
+            squares = _squares(x, index.centres)
             own = squares.argmin(1)
             row, number = np.nonzero(squares <= squares.min(1, keepdims=True) + PROBE_MARGIN)
             take = np.concatenate([np.arange(len(x)), row])
@@ -146,7 +161,7 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
             yield pa.record_batch(
                 [
                     *(batch[c].take(pa.array(take)) for c in ("label", "node", "copies")),
-                    pa.array(np.concatenate([own, number])),
+                    pa.array(np.concatenate([own, number]) + index.first),
                     pa.array(is_query),
                     pa.array([data[i] for i in take], pa.binary()),
                 ],
@@ -157,11 +172,11 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
     placed = distinct.mapInArrow(listed, f"label {kind}, node long, copies long, list long, is_query boolean, x binary")
     placed = stored(placed, "vectors")
     blocks = lambda of: F.greatest(F.lit(1), F.ceil(F.count_if(of) / BLOCK)).cast("int")
-    sizes = placed.groupBy("label", "list").agg(blocks(F.col("is_query")).alias("across"), blocks(~F.col("is_query")).alias("down"))
+    cut = placed.groupBy("label", "list").agg(blocks(F.col("is_query")).alias("across"), blocks(~F.col("is_query")).alias("down"))
     # Each block of queries meets each block of known vectors in one group.
     own_block = F.pmod(F.xxhash64("node"), F.when(F.col("is_query"), F.col("across")).otherwise(F.col("down"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("is_query"), F.col("down")).otherwise(F.col("across")) - 1)
-    dealt = placed.join(sizes, ["label", "list"]).withColumn("own", own_block).withColumn("other", F.explode(others))
+    dealt = placed.join(cut, ["label", "list"]).withColumn("own", own_block).withColumn("other", F.explode(others))
     dealt = dealt.withColumn("i", F.when(F.col("is_query"), F.col("own")).otherwise(F.col("other"))).withColumn(
         "j", F.when(F.col("is_query"), F.col("other")).otherwise(F.col("own"))
     )
@@ -173,7 +188,7 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
             found = (np.zeros(0, np.int64),) * 3
         else:
             x = np.stack([np.frombuffer(v, "<f8") for v in group["x"].to_pylist()])
-            found = _compare(shared.value, group["list"][0].as_py(), (ids[asks], x[asks]), (ids[~asks], x[~asks], copies[~asks]), least)
+            found = _compare(shared.value[x.shape[1]], group["list"][0].as_py(), (ids[asks], x[asks]), (ids[~asks], x[~asks], copies[~asks]), least)
         return pa.table(dict(zip(("node", "links", "near"), map(pa.array, found))))
 
     columns = ["label", "list", "i", "j", "node", "copies", "is_query", "x"]

@@ -139,6 +139,18 @@ def test_near_vectors_match_brute_force(spark):
     assert {r.id: r.n_links for r in found} == expected
 
 
+def test_near_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(6)
+    rows = []
+    for length, n in ((16, 30), (24, 20), (1, 2)):
+        x = draw.normal(size=(n, length))
+        rows += [[float(c) for c in v] for v in np.concatenate([x, x * 2 + draw.normal(size=x.shape) * 0.1, x[:1]])]
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows]
+    expected = {i: sum(i != j and len(a) == len(b) and a @ b >= 0.93 for j, b in enumerate(unit)) for i, a in enumerate(unit)}
+    table = spark.createDataFrame([(i, v, "a") for i, v in enumerate(rows)], "id long, v array<double>, label string")
+    assert {r.id: r.n_links for r in vectors.near_vectors(table, "id", "v", "label").collect()} == expected
+
+
 def test_fingerprints(spark, odd_docs):
     rows = fingerprints.with_sketch(odd_docs, "text", "sketch").withColumn("print", fingerprints.as_text(F.col("sketch"))).collect()
     by_text = {}
