@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.functions.payload import explode_click, parse_click
-from clickguard.storage import qualified
+from clickguard.storage import MAX_FILE_AGE, qualified
 
 _BLANK = r"^[ \t\r\n]*$"
 
@@ -73,17 +73,19 @@ def read_click_files(spark: SparkSession, root: str, with_position: bool = False
 
 
 def click_line_stream(
-    spark: SparkSession, root: str, max_files_per_batch: int | None = None
+    spark: SparkSession, root: str, max_files_per_batch: int | None = None, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
     """Stream of raw lines from files appearing under ``root``.
 
     Files are picked up once each, oldest modification time first, at most
-    ``max_files_per_batch`` per micro-batch.
+    ``max_files_per_batch`` per micro-batch.  A file that arrives after the
+    first micro-batch and is older than the newest one by more than
+    ``max_file_age`` is skipped; by default none is.
     """
     reader = (
         spark.readStream.schema("value string")
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
@@ -95,8 +97,9 @@ def click_file_stream(
     root: str,
     max_files_per_batch: int | None = None,
     with_position: bool = False,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
-    """Stream of click events from JSON-lines files appearing under ``root``."""
-    lines = click_line_stream(spark, root, max_files_per_batch)
+    """Stream of click events from JSON-lines files appearing under ``root``, read as by :func:`click_line_stream`."""
+    lines = click_line_stream(spark, root, max_files_per_batch, max_file_age)
     keep = ("file_path", "line_number") if with_position else ()
     return decode_lines(lines, keep=keep)

@@ -24,6 +24,7 @@ from clickguard.functions.payload import (
     strict_click,
 )
 from clickguard.schemas import MESSAGE_SCHEMA, WIRE_SCHEMA
+from clickguard.storage import MAX_FILE_AGE
 
 CLICK_TOPIC = "click-events"
 
@@ -44,6 +45,7 @@ def message_stream(
     starting_offsets: str = "earliest",
     max_messages_per_batch: int | None = None,
     max_files_per_batch: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
     retry_interval_ms: int = 10000,
     extra_options: dict | None = None,
 ) -> DataFrame:
@@ -53,7 +55,9 @@ def message_stream(
     ``starting_offsets``; ``max_messages_per_batch`` becomes
     ``maxOffsetsPerTrigger`` (no cap by default).  ``source="files"`` reads
     Parquet files of message rows from ``path`` in modification order, at
-    most ``max_files_per_batch`` per micro-batch, keeping the topic's rows.
+    most ``max_files_per_batch`` per micro-batch, keeping the topic's rows.  A
+    file that arrives after the first micro-batch and is older than the newest
+    one by more than ``max_file_age`` is skipped; by default none is.
     """
     if source == "kafka":
         reader = (
@@ -71,7 +75,7 @@ def message_stream(
     if source == "files":
         if path is None:
             raise ValueError("a file-backed message stream needs a path")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "3650d")
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", max_file_age)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
         for k, v in (extra_options or {}).items():

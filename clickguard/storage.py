@@ -20,6 +20,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+MAX_FILE_AGE = "365000d"
+"""How much older than the newest file a stream's file may be: a thousand years, which also covers zeroed times."""
 
 # Temporary folders of local sessions without the setting, which can't be changed while they run.
 _LOCAL_ROOTS: dict[str, str] = {}

@@ -35,7 +35,7 @@ from clickguard.schemas import ACCESS_LOG_SCHEMA, BAN_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
 from clickguard.sinks.console import preview
-from clickguard.storage import mkdirs
+from clickguard.storage import MAX_FILE_AGE, mkdirs
 from clickguard.streaming.counts import stream_window_counts
 from clickguard.streaming.tagging import history_tagged_stream
 
@@ -82,7 +82,7 @@ def start_ban_list_feed(
 ) -> StreamingQuery:
     """Merge newly written detections into the ban list every ``trigger``."""
     mkdirs(spark, layout.detections)
-    dets = spark.readStream.schema(BAN_SCHEMA).parquet(layout.detections)
+    dets = spark.readStream.schema(BAN_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(layout.detections)
     return BanList(spark, layout.ban_list, rule.ttl_seconds).write_stream(
         dets, f"{layout.checkpoints}/ban_list", trigger=trigger
     )
@@ -95,7 +95,7 @@ def start_access_log_feed(
 
     Rows missing a key field go to the rejects folder.
     """
-    rows = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(layout.tagged)
+    rows = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).parquet(layout.tagged)
     return AccessLog(spark, layout.access_log).write_stream(
         rows,
         f"{layout.checkpoints}/access_log",

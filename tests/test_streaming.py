@@ -7,6 +7,8 @@ from clickguard.operators.tagging import tag_with_history
 from clickguard.operators.detection import detections
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sources.json_files import click_file_stream, read_click_files
+from clickguard.schemas import MESSAGE_SCHEMA
+from clickguard.sources.messages import message_stream
 from clickguard.storage import work_folder
 from clickguard.streaming.counts import latest_updates, stream_window_counts, write_counts
 from clickguard.streaming.late import read_late_report, start_late_report
@@ -90,6 +92,20 @@ def test_stream_without_late_rows_equals_batch(spark):
     assert got == want and any(b for _, _, b in want)
 
 
+def test_streams_read_files_with_zeroed_times(spark):
+    folder = _local(spark, "test_old_files")
+    message = [(b"k", b"{}", "click-events", 0, 0, None, 0)]
+    for part, mtime in enumerate((T0, 0)):
+        _write_file(f"{folder}/landing", f"f{part}.json", [T0 + part], mtime=mtime)
+        spark.createDataFrame(message, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        for name in os.listdir(f"{folder}/topic"):
+            if name.startswith("part-") and os.path.getmtime(f"{folder}/topic/{name}") > T0:
+                os.utime(f"{folder}/topic/{name}", (mtime, mtime))
+        streams = {"clicks": click_file_stream(spark, f"{folder}/landing"), "messages": message_stream(spark, "files", path=f"{folder}/topic")}
+        _run([df.writeStream.format("parquet").option("path", f"{folder}/{n}").option("checkpointLocation", f"{folder}/{n}-chk").start() for n, df in streams.items()])
+    assert [spark.read.parquet(f"{folder}/{n}").count() for n in streams] == [2, 2]
+
+
 def test_update_mode_keeps_latest(spark):
     folder = _local(spark, "test_update")
     landing = f"{folder}/landing"
