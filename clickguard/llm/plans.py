@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files, vectors
+from clickguard.llm import fingerprints, jaccard, language, mixing, nearest, packing, quality, token_files, vectors
 from clickguard.llm.common import fold, stored
 from clickguard.llm.tokens import read_definition
 from clickguard.sources.tables import read_table
@@ -107,3 +107,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding its near duplicates of the same label, and whether it stays if one of each group does."""
     found = vectors.near_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    rows = read_table(spark, folder, "embeddings")
+    return nearest.nearest(rows, rows.filter("vec_id % 100 = 0"), "vec_id", "embedding", k=10)
