@@ -9,8 +9,10 @@
   ``tagging="store"`` the clicks are tagged against the ban list as stored
   when their micro-batch runs (fast, but racing with detection, and late
   clicks are logged too); with ``tagging="history"`` they are tagged against
-  the stream's own detections once those are final, which is repeatable and
-  drops late clicks.  Clicks missing a key field go to a rejects folder.
+  the stream's own detections once those are final, and late clicks are
+  dropped.  Naming the broker's time as ``arrival`` puts an intake in front,
+  which settles lateness by it, so that every run gives the same tables.
+  Clicks missing a key field go to a rejects folder.
 * :func:`start_detection_check` - running window counts of a file stream,
   printed per micro-batch.
 * :func:`start_decode_check` - decoded clicks of a topic, printed per
@@ -37,6 +39,7 @@ from clickguard.sinks.ban_list import BanList
 from clickguard.sinks.console import preview
 from clickguard.storage import MAX_FILE_AGE, mkdirs
 from clickguard.streaming.counts import stream_window_counts
+from clickguard.streaming.intake import start_intake
 from clickguard.streaming.tagging import history_tagged_stream
 
 
@@ -50,6 +53,7 @@ class StopBotLayout:
     tagged: str
     rejects: str
     checkpoints: str
+    intake: str
 
     @staticmethod
     def under(folder: str) -> "StopBotLayout":
@@ -60,6 +64,7 @@ class StopBotLayout:
             f"{folder}/tagged",
             f"{folder}/rejects",
             f"{folder}/checkpoints",
+            f"{folder}/intake",
         )
 
 
@@ -150,21 +155,30 @@ def start_stop_bot(
     rule: DetectionRule = DEFAULT_RULE,
     ban_trigger: str = "10 seconds",
     log_trigger: str = "10 seconds",
+    arrival: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the main job's queries over the click stream ``events``.
 
     The stores must exist.  For ``tagging="history"`` ``events`` must carry
-    ``id_columns`` identifying each click.  Returns the started queries:
-    detection, ban-list feed, tagging and access-log feed.
+    ``id_columns`` identifying each click.  ``arrival`` names their broker time
+    if it is to settle which clicks are late.  Returns the started queries:
+    intake (with ``arrival``), detection, tagging, ban-list feed and access-log
+    feed.
     """
     # The feeds watch the intermediate folders, which must exist when they start.
     for path in (layout.detections, layout.tagged):
         mkdirs(spark, path)
+    intake = []
+    if arrival is not None:
+        intake = [start_intake(events, layout.intake, f"{layout.checkpoints}/intake", arrival, rule)]
+        mkdirs(spark, f"{layout.intake}/clicks")
+        reader = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+        events = reader.parquet(f"{layout.intake}/clicks")
     detection = start_detection(events, layout, rule)
     tagger = start_tagging(spark, events, layout, tagging, id_columns, rule)
     ban_feed = start_ban_list_feed(spark, layout, rule, ban_trigger)
     log_feed = start_access_log_feed(spark, layout, log_trigger)
-    return [detection, tagger, ban_feed, log_feed]
+    return [*intake, detection, tagger, ban_feed, log_feed]
 
 
 def start_detection_check(

@@ -8,9 +8,9 @@ Two forms, matching the batch operators:
   dropped as late.
 * :func:`history_tagged_stream` tags clicks against the detections found in
   the same stream and emits every click once its possible bans are final.
-  It is a watermarked left outer interval join of clicks to detections
-  (``d <= t < d + ban``), followed by a deduplication on the click's id,
-  since several overlapping bans can cover one click.  Clicks older than the
+  Counts per window feed a second aggregation, which keeps for each address and
+  slot of time the earliest ban that begins inside and the latest end of those
+  begun before.  A click thus joins one row at most.  Clicks older than the
   watermark are dropped, which makes the tags repeatable.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
+from clickguard.functions.bans import seconds
 from clickguard.operators.broadcast import BROADCAST_MAX_ROWS
 from clickguard.operators.tagging import tag_with_bans
 
@@ -55,49 +56,58 @@ def history_tagged_stream(
     id_columns: tuple[str, ...],
     rule: DetectionRule = DEFAULT_RULE,
     salts: int = 16,
+    slot_seconds: int = 60,
 ) -> DataFrame:
     """Clicks tagged against the stream's own detection history.
 
-    ``events`` is a click stream (event columns plus ``id_columns``, which
-    identify a click).  Returns an append-mode stream of the clicks that were
-    not late, each once, with ``is_bot``.  Clicks without a time cannot be
-    placed in a window; they pass through untagged (``is_bot`` false).
-    Clicks without an address are never covered.
+    ``events`` is a click stream.  Returns an append-mode stream of the clicks
+    that were not late, each once, with ``is_bot``.  Clicks without a time
+    cannot be placed in a window; they pass through untagged (``is_bot``
+    false).  Clicks without an address are never covered.
 
-    The join state holds every click for up to the ban length plus the
-    lateness.  Keyed by address alone, one busy address (a carrier gateway)
-    would hold all of its clicks in one task, so clicks are spread over
-    ``salts`` sub-keys by a hash of their id and every detection, a far
-    smaller set, is copied to each sub-key.
+    A click is held until the watermark passes the end of its slot of
+    ``slot_seconds``, which must divide the ban's length.  Keyed by address
+    alone, one busy address (a carrier gateway) would hold all of its clicks in
+    one task, so clicks are spread over ``salts`` sub-keys by a hash of
+    ``id_columns``, and each ban is copied to every sub-key.
     """
     if rule.anchor != "end":
         raise ValueError("stream history tagging supports bans anchored at the window end")
-    slide = rule.slide or rule.window
+    if rule.ban_seconds % slot_seconds:
+        raise ValueError("the slot must divide the ban's length")
+    slot, ban = f"{slot_seconds} seconds", seconds(rule.ban_seconds)
+    # window_time is a window's last microsecond, and a ban begins right after
+    # it.  Slots shifted by a microsecond thus hold a ban and the first click
+    # that it covers alike.
+    shift = "1 microsecond"
+
     timed = events.where(F.col("event_time").isNotNull()).withWatermark("event_time", rule.watermark)
-    counts = (
-        timed.groupBy(F.col("ip"), F.window("event_time", rule.window, slide).alias("w"))
+    flagged = (
+        timed.groupBy("ip", F.window("event_time", rule.window, rule.slide or rule.window).alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") > F.lit(rule.threshold)) & F.col("ip").isNotNull())
+        .select(F.col("ip").alias("_ban_ip"), F.window_time("w").alias("_before"))
     )
-    # window_time is the window end less one microsecond and keeps the
-    # watermark, so a ban that starts at the window end covers t when
-    # window_time < t <= window_time + ban.
-    dets = counts.select(
-        F.col("ip").alias("_d_ip"),
-        F.window_time("w").alias("_d_wt"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_d_salt"),
+    reach = F.window("_before", f"{rule.ban_seconds + slot_seconds} seconds", slot, shift)
+    opens = F.col("_reach.end") - seconds(slot_seconds)
+    bans = (
+        flagged.withColumn("_reach", reach)
+        .groupBy("_ban_ip", "_reach")
+        .agg(
+            F.min(F.when(F.col("_before") >= opens, F.col("_before"))).alias("_begins"),
+            F.max(F.when(F.col("_before") < opens, F.col("_before") + ban)).alias("_ends"),
+        )
+        .select("_ban_ip", F.window_time("_reach").alias("_ban_slot"), "_begins", "_ends", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_ban_salt"))
     )
-    salted = timed.withColumn("_salt", F.pmod(F.xxhash64(*id_columns), F.lit(salts)).cast("int"))
-    ban = F.expr(f"INTERVAL {int(rule.ban_seconds)} SECONDS")
-    cond = (
-        (F.col("ip") == F.col("_d_ip"))
-        & (F.col("_salt") == F.col("_d_salt"))
-        & (F.col("event_time") > F.col("_d_wt"))
-        & (F.col("event_time") <= F.col("_d_wt") + ban)
+    # The slot is now the time that the watermark rules; the click's own is a plain column.
+    plain = F.timestamp_micros(F.unix_micros("event_time")).alias("event_time")
+    clicks = timed.withColumn("_w", F.window("event_time", slot, slot, shift)).select(
+        *[plain if c == "event_time" else F.col(c) for c in events.columns],
+        F.window_time("_w").alias("_slot"),
+        F.pmod(F.xxhash64(*id_columns), F.lit(salts)).cast("int").alias("_salt"),
     )
-    joined = salted.join(dets, cond, "leftOuter")
-    tagged = joined.select(*events.columns, F.col("_d_ip").isNotNull().alias("is_bot"))
-    # Several bans may cover a click: keep one row, preferring a covered one.
-    deduped = tagged.dropDuplicatesWithinWatermark(list(id_columns))
+    same = (F.col("ip") == F.col("_ban_ip")) & (F.col("_slot") == F.col("_ban_slot")) & (F.col("_salt") == F.col("_ban_salt"))
+    covered = (F.col("event_time") > F.col("_begins")) | (F.col("event_time") <= F.col("_ends"))
+    tagged = clicks.join(bans, same, "leftOuter").select(*events.columns, F.coalesce(covered, F.lit(False)).alias("is_bot"))
     untimed = events.where(F.col("event_time").isNull()).withColumn("is_bot", F.lit(False))
-    return deduped.unionByName(untimed)
+    return tagged.unionByName(untimed)
