@@ -1,25 +1,32 @@
 """The access log: every click with its bot flag, keyed by (ip, event_time, url).
 
-Stored as a versioned Parquet table partitioned by the UTC event date, files
-ordered by ``ip``, ``event_time`` descending and ``url`` so that a reader
-looking up one address touches few row groups.  An upsert rewrites only the
-dates its batch touches: stored rows of those dates whose key is not in the
-batch are kept, batch rows replace the rest.  Rows with a null key field
-cannot be stored and go to a rejects folder instead.
+Stored as a versioned Parquet table in folders by UTC event date and by a hash
+of the address, files ordered by ``ip``, ``event_time`` descending and ``url``.
+Looking up an address opens one folder per date, and there the blocks whose
+range of addresses includes it.  An upsert rewrites only the folders its batch
+touches: stored rows whose key is not in the batch are kept, batch rows replace
+the rest.  Rows with a null key field cannot be stored and go to a rejects
+folder instead.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.operators.quality import split_rejects
-from clickguard.operators.broadcast import BROADCAST_MAX_ROWS, bounded_broadcast
+from clickguard.operators.tagging import tag_with_history
 from clickguard.schemas import ACCESS_LOG_KEY, ACCESS_LOG_SCHEMA, conform
 from clickguard.sinks.versioned import TableExistsError, VersionedTable
 
-_PART = "dt"
+_PARTS = ("dt", "bucket")
+_NO_DATE = "none"
+BUCKETS = 8
+MODES = ("append", "errorifexists", "overwrite", "ignore")
 
 
 def _order() -> list:
@@ -38,9 +45,8 @@ def _date_key(text: str) -> tuple[int, int, int]:
 
 def _event_date(ts: F.Column) -> F.Column:
     """UTC calendar date of ``ts`` as text, independent of the session zone."""
-    return F.date_format(
-        F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")), "yyyy-MM-dd"
-    )
+    date = F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")), "yyyy-MM-dd")
+    return F.coalesce(date, F.lit(_NO_DATE))
 
 
 def collapse_keys(rows: DataFrame) -> DataFrame:
@@ -63,14 +69,30 @@ def collapse_keys(rows: DataFrame) -> DataFrame:
 
 
 class AccessLog:
-    def __init__(self, spark: SparkSession, path: str):
+    """``buckets`` is how many folders the addresses of a date spread over, settled when the table is made."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.table = VersionedTable(spark, path, partition_column=_PART)
+        self.table = VersionedTable(spark, path, _PARTS)
+        self.buckets = buckets
 
     # -- table lifecycle --------------------------------------------------
     def exists(self) -> bool:
         return self.table.exists()
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with the folders they belong in."""
+        address = F.crc32(F.coalesce("ip", F.lit("")).cast("binary"))
+        return rows.withColumns({"dt": _event_date(F.col("event_time")), "bucket": (address % self._bucket_count()).cast("string")})
+
+    def _bucket_count(self) -> int:
+        made = self.table.manifest()
+        return self.buckets if made is None else made["properties"]["buckets"]
+
+    def _commit(self, placed: DataFrame, parts: list[str] | None, **options) -> None:
+        properties = {"buckets": self._bucket_count()}
+        self.table.commit(placed.select(*_COLS, *_PARTS), parts, sort_by=_order(), cluster_by=[*_PARTS, "ip"], properties=properties, **options)
+
     def save(self, rows: DataFrame, mode: str = "errorifexists") -> bool:
         """Write ``rows`` as they are (no key collapse) with a Spark save mode.
 
@@ -85,27 +107,59 @@ class AccessLog:
             return False
         if mode not in ("errorifexists", "error", "ignore", "overwrite"):
             raise ValueError(f"unsupported save mode {mode!r}")
-        data = conform(rows, ACCESS_LOG_SCHEMA).withColumn(_PART, _event_date(F.col("event_time")))
-        self.table.commit(data, None, replace_all=True, sort_by=_order(), cluster_by=[_PART, "ip"])
+        self._commit(self._placed(conform(rows, ACCESS_LOG_SCHEMA)), None, replace_all=True)
         return True
 
-    def scan(self, ip: str | None = None, start=None, end=None) -> DataFrame:
-        """The stored rows, optionally for one address and a time range [start, end)."""
-        parts = None
-        if start is not None or end is not None:
-            lo = None if start is None else _date_text(start)
-            hi = None if end is None else _date_text(end)
-            within = lambda p: (lo is None or _date_key(p) >= _date_key(lo)) and (hi is None or _date_key(p) <= _date_key(hi))
-            parts = [p for p in self.table.partitions() if within(p)]
-        df = self.table.read(parts)
+    def scan(self, ip: str | None = None, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        """The stored rows, optionally of one address and with times in [start, end).
+
+        Folders of other dates and addresses are not opened.  Rows without a
+        time are in no range.
+        """
+        low, high = (None if t is None else _date_key(_utc(t).strftime("%Y-%m-%d")) for t in (start, end))
+        bucket = None if ip is None else str(zlib.crc32(ip.encode()) % self._bucket_count())
+
+        def wanted(part: str) -> bool:
+            date, at = (level.split("=", 1)[1] for level in part.split("/"))
+            if bucket is not None and at != bucket:
+                return False
+            if low is None and high is None:
+                return True
+            return date != _NO_DATE and (low is None or _date_key(date) >= low) and (high is None or _date_key(date) <= high)
+
+        df = self.table.read([p for p in self.table.partitions() if wanted(p)])
         if ip is not None:
             df = df.where(F.col("ip") == ip)
         if start is not None:
-            df = df.where(F.col("event_time") >= F.lit(start))
+            df = df.where(F.col("event_time") >= F.lit(_utc(start)))
         if end is not None:
-            df = df.where(F.col("event_time") < F.lit(end))
+            df = df.where(F.col("event_time") < F.lit(_utc(end)))
         return df
 
+    def write(
+        self,
+        rows: DataFrame,
+        mode: str = "append",
+        name: str = "access_log",
+        checkpoint: str | None = None,
+        rejects_path: str | None = None,
+        batch_id: int | None = None,
+    ) -> StreamingQuery | None:
+        """Write a table or a stream of tagged clicks with a save mode.
+
+        Appending upserts by key.  A table with another mode is saved as it is.
+        A stream needs a ``checkpoint`` and returns its query.
+        """
+        if rows.isStreaming:
+            if checkpoint is None:
+                raise ValueError("a stream needs a checkpoint folder")
+            return self.write_stream(rows, checkpoint, rejects_path, name=name, mode=mode)
+        if mode == "append":
+            self.upsert(rows, batch_id, name, rejects_path)
+        else:
+            self.save(rows, mode)
+        return None
+
     # -- upserts ------------------------------------------------------------
     def upsert(
         self,
@@ -119,37 +173,38 @@ class AccessLog:
             last = self.table.last_batch(writer)
             if last is not None and batch_id <= last:
                 return False
-        rows = conform(rows, ACCESS_LOG_SCHEMA)
+        # Kept, so that tagging runs once for the rejects and the batch.
+        rows = conform(rows, ACCESS_LOG_SCHEMA).persist()
         accepted, rejected = split_rejects(rows)
-        if rejects_path is not None:
-            tag = "full" if batch_id is None else str(batch_id)
-            rejected.write.mode("overwrite").parquet(f"{rejects_path}/batch={tag}")
-        batch = collapse_keys(accepted).withColumn(_PART, _event_date(F.col("event_time")))
-        batch = batch.persist()
+        batch = self._placed(collapse_keys(accepted)).persist()
         try:
-            touched = sorted(r[0] for r in batch.select(_PART).distinct().collect())
-            old = self.table.read(touched, keep_partition=True) if self.table.exists() else None
-            if old is None:
-                merged = batch
-            else:
-                # Batch keys are usually far fewer than the stored rows of the
-                # touched dates: within the bound they are broadcast and the
-                # stored rows are filtered where they lie, without a shuffle.
-                keys = bounded_broadcast(batch.select(*ACCESS_LOG_KEY), BROADCAST_MAX_ROWS)
-                kept = old.join(keys, list(ACCESS_LOG_KEY), "left_anti")
-                merged = kept.unionByName(batch)
-            self.table.commit(
-                merged.select(*_COLS, _PART),
-                touched,
-                writer=writer,
-                batch_id=batch_id,
-                sort_by=_order(),
-                cluster_by=[_PART, "ip"],
-            )
+            if rejects_path is not None:
+                tag = "full" if batch_id is None else str(batch_id)
+                rejected.write.mode("overwrite").parquet(f"{rejects_path}/batch={tag}")
+            touched = _part_names(batch)
+            merged = batch
+            if self.table.exists():
+                old = self.table.read(touched, keep_partition=True)
+                merged = old.join(batch.select(*ACCESS_LOG_KEY), list(ACCESS_LOG_KEY), "left_anti").unionByName(batch)
+            self._commit(merged, touched, writer=writer, batch_id=batch_id)
         finally:
             batch.unpersist()
+            rows.unpersist()
         return True
 
+    def reflag(self, bans: DataFrame, ban_seconds: int = 600) -> int:
+        """Set every flag anew by ``bans`` (``ip, event_time``); returns how many folders had to be rewritten."""
+        if not self.table.partitions():
+            return 0
+        changed = _part_names(self._reflagged(None, bans, ban_seconds).where(~F.col("is_bot").eqNullSafe(F.col("_was"))))
+        if changed:
+            self._commit(self._reflagged(changed, bans, ban_seconds), changed)
+        return len(changed)
+
+    def _reflagged(self, parts: list[str] | None, bans: DataFrame, ban_seconds: int) -> DataFrame:
+        rows = self.table.read(parts, keep_partition=True).withColumnRenamed("is_bot", "_was")
+        return tag_with_history(rows, bans, ban_seconds)
+
     def write_stream(
         self,
         rows: DataFrame,
@@ -158,12 +213,20 @@ class AccessLog:
         trigger: str | None = None,
         output_mode: str = "append",
         name: str = "access_log",
-    ) -> StreamingQuery:
+        mode: str = "append",
+    ) -> StreamingQuery | None:
         """Upsert a stream of tagged clicks one micro-batch at a time.
 
-        The micro-batch id is recorded with each version, so a batch replayed
-        after a restart is skipped.
+        The micro-batch id is recorded with each version under ``name``, so a
+        batch replayed after a restart is skipped.
+
+        The save ``mode`` applies once, when the stream called ``name`` first
+        starts: ``overwrite`` empties the table, ``errorifexists`` fails if
+        there is one, and ``ignore`` then starts nothing and returns None.  A
+        restart keeps the rows written so far.
         """
+        if not self._first_start(mode, name):
+            return None
 
         def put(batch: DataFrame, batch_id: int) -> None:
             self.upsert(batch, batch_id=batch_id, writer=name, rejects_path=rejects_path)
@@ -173,6 +236,23 @@ class AccessLog:
             w = w.trigger(processingTime=trigger)
         return w.start()
 
+    def _first_start(self, mode: str, name: str) -> bool:
+        """Apply ``mode`` unless the stream has started before; false if it shall not run."""
+        if mode not in MODES:
+            raise ValueError(f"unsupported save mode {mode!r}")
+        made = self.table.manifest()
+        if made is not None and name in made["writers"]:
+            return True
+        if made is not None and mode == "errorifexists":
+            raise TableExistsError(f"table already exists: {self.table.path}")
+        if made is not None and mode == "ignore":
+            return False
+        if made is None or mode == "overwrite":
+            # This version also records that the stream has started.
+            none = self._placed(self.spark.createDataFrame([], ACCESS_LOG_SCHEMA))
+            self._commit(none, None, replace_all=True, writer=name, batch_id=-1)
+        return True
+
     @staticmethod
     def create_from(spark: SparkSession, path: str, rows: DataFrame) -> "AccessLog":
         log = AccessLog(spark, path)
@@ -180,11 +260,11 @@ class AccessLog:
         return log
 
 
-def _date_text(value) -> str:
-    import datetime as _dt
+def _part_names(placed: DataFrame) -> list[str]:
+    """The folders that ``placed`` has rows for."""
+    return sorted(f"dt={r.dt}/bucket={r.bucket}" for r in placed.select(*_PARTS).distinct().collect())
+
 
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc)
-        return value.strftime("%Y-%m-%d")
-    return str(value)[:10]
+def _utc(value: dt.datetime) -> dt.datetime:
+    """``value`` in UTC, which times without a zone are taken to be in."""
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)

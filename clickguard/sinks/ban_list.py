@@ -69,6 +69,15 @@ class BanList:
         self.table.commit(merged, None, writer=writer, batch_id=batch_id, sort_by=["ip"])
         return True
 
+    def write(self, detections: DataFrame, name: str = "ban_list", checkpoint: str | None = None, trigger: str = "10 seconds") -> StreamingQuery | None:
+        """Merge a table or a stream of detections; a stream needs a ``checkpoint`` and returns its query."""
+        if not detections.isStreaming:
+            self.upsert(detections)
+            return None
+        if checkpoint is None:
+            raise ValueError("a stream needs a checkpoint folder")
+        return self.write_stream(detections, checkpoint, trigger, name=name)
+
     def compact(self, before) -> int:
         """Drop entries that expired at or before ``before``; returns the version.
 

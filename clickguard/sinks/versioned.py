@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, so a table here is a folder of immutable
 data directories plus a manifest per version:
 
-``<path>/data/v=<version id>/[<part>=<value>/]part-*.parquet``
+``<path>/data/v=<version id>/[<column>=<value>/...]part-*.parquet``
 ``<path>/_manifest/<version, zero-padded>.json``
 
 Writing a version writes only the partitions it changes, under a new ``v=``
@@ -14,11 +14,15 @@ itself appears by a rename.  Readers use the newest manifest, so they never
 see a half-written version, and a writer
 that replays a batch id it already applied is skipped.  One writer per table
 is assumed, as for any single-writer Parquet pipeline.
+
+A writer that keeps running removes what it wrote itself once newer versions
+have replaced it for an hour, which is the time a reader has to finish.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +31,8 @@ from pyspark.sql import types as T
 
 from clickguard import storage
 
-_WHOLE = ""  # partition key of an unpartitioned table
+_WHOLE = ""  # the only partition of an unpartitioned table
+GRACE_SECONDS = 3600
 
 
 class TableExistsError(RuntimeError):
@@ -35,10 +40,15 @@ class TableExistsError(RuntimeError):
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
+    """``partition_columns`` make folders; a partition is named by its path, such as ``dt=2026-03-02/bucket=5``."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_columns: tuple[str, ...] = (), grace_seconds: float = GRACE_SECONDS):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_column = partition_column
+        self.partition_columns = partition_columns
+        self.grace_seconds = grace_seconds
+        self._written: set[str] = set()
+        self._replaced: list[tuple[float, str]] = []
 
     # -- metadata ---------------------------------------------------------
     @property
@@ -64,9 +74,7 @@ class VersionedTable:
 
     # -- reading ----------------------------------------------------------
     def _part_dir(self, part: str, vid: str) -> str:
-        if self.partition_column is None:
-            return f"{self._data}/v={vid}"
-        return f"{self._data}/v={vid}/{self.partition_column}={part}"
+        return f"{self._data}/v={vid}/{part}".rstrip("/")
 
     def read(self, parts: list[str] | None = None, keep_partition: bool = False) -> DataFrame:
         """The current version; ``parts`` limits it to those partitions."""
@@ -74,17 +82,15 @@ class VersionedTable:
         if m is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = T.StructType.fromJson(json.loads(m["schema"]))
+        stored = T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in self.partition_columns)])
         entries = m["parts"]
         chosen = entries if parts is None else {p: entries[p] for p in parts if p in entries}
         dirs = [self._part_dir(p, v) for p, v in sorted(chosen.items())]
-        if self.partition_column is not None and keep_partition:
-            schema = schema.add(self.partition_column, T.StringType())
-        if not dirs:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self._data).parquet(*dirs)
-        if self.partition_column is not None and keep_partition:
-            df = df.withColumn(self.partition_column, F.col(self.partition_column).cast("string"))
-        return df.select(*[F.col(f.name) for f in schema.fields])
+        if dirs:
+            df = self.spark.read.schema(stored).option("basePath", self._data).parquet(*dirs)
+        else:
+            df = self.spark.createDataFrame([], stored)
+        return df.select(*[F.col(f.name) for f in (stored if keep_partition else schema).fields])
 
     def partitions(self) -> list[str]:
         m = self.manifest()
@@ -100,54 +106,61 @@ class VersionedTable:
         batch_id: int | None = None,
         sort_by: list | None = None,
         cluster_by: list[str] | None = None,
+        properties: dict | None = None,
     ) -> int:
         """Write ``df`` as the new content of ``parts`` and publish a version.
 
-        For a partitioned table ``df`` carries the partition column and
+        For a partitioned table ``df`` carries the partition columns and
         ``parts`` lists every partition it rewrites (partitions it has no
         rows for become empty).  ``replace_all`` drops every other partition.
         ``cluster_by`` range-partitions the rows before writing and
-        ``sort_by`` orders them inside each file.  Returns the new version
-        number.
+        ``sort_by`` orders them inside each file.  ``properties`` are kept with
+        the table until others are given.  Returns the new version number.
         """
         m = self.manifest()
         version = 1 if m is None else m["version"] + 1
         vid = f"{version}_{uuid.uuid4().hex[:8]}"
-        data_cols = [c for c in df.columns if c != self.partition_column]
         out = df
-        part_cols = [] if self.partition_column is None else [self.partition_column]
         if cluster_by:
             out = out.repartitionByRange(*[F.col(c) for c in cluster_by])
         if sort_by:
-            # Lead with the partition column, which the writer needs sorted
+            # Lead with the partition columns, which the writer needs sorted
             # first, so it keeps this order instead of sorting again.
-            out = out.sortWithinPartitions(*[F.col(c) for c in part_cols], *sort_by)
-        out.write.partitionBy(*part_cols).mode("errorifexists").parquet(f"{self._data}/v={vid}")
+            out = out.sortWithinPartitions(*[F.col(c) for c in self.partition_columns], *sort_by)
+        out.write.partitionBy(*self.partition_columns).mode("errorifexists").parquet(f"{self._data}/v={vid}")
 
-        if self.partition_column is None:
-            written = {_WHOLE}
-        else:
-            prefix = self.partition_column + "="
-            written = {
-                name[len(prefix):]
-                for name in storage.list_names(self.spark, f"{self._data}/v={vid}")
-                if name.startswith(prefix)
-            }
+        written = [_WHOLE]
+        for column in self.partition_columns:
+            names = {p: storage.list_names(self.spark, self._part_dir(p, vid)) for p in written}
+            written = [f"{p}/{n}".lstrip("/") for p in written for n in names[p] if n.startswith(f"{column}=")]
         old_parts = {} if (m is None or replace_all) else dict(m["parts"])
-        touched = {_WHOLE} if self.partition_column is None else set(parts or [])
-        for p in touched:
+        for p in parts or []:
             old_parts.pop(p, None)
         for p in written:
             old_parts[p] = vid
         writers = {} if m is None else dict(m["writers"])
         if writer is not None and batch_id is not None:
             writers[writer] = batch_id
-        schema = T.StructType([f for f in df.schema.fields if f.name in data_cols])
+        schema = T.StructType([f for f in df.schema.fields if f.name not in self.partition_columns])
         manifest = {
             "version": version,
             "parts": old_parts,
             "writers": writers,
             "schema": schema.json(),
+            "properties": properties or ({} if m is None else m.get("properties", {})),
         }
         storage.publish_text(self.spark, f"{self._manifests}/{version:010d}.json", json.dumps(manifest))
+        self._tidy(m, old_parts, vid, version)
         return version
+
+    def _tidy(self, before: dict | None, live: dict, vid: str, version: int) -> None:
+        """Remove this writer's own folders that newer ones replaced long enough ago."""
+        now = time.monotonic()
+        if before is not None:
+            gone = [(p, v) for p, v in before["parts"].items() if live.get(p) != v and v in self._written]
+            self._replaced += [(now, self._part_dir(p, v)) for p, v in gone]
+            if f"manifest {before['version']}" in self._written:
+                self._replaced.append((now, f"{self._manifests}/{before['version']:010d}.json"))
+        self._written |= {vid, f"manifest {version}"}
+        while self._replaced and self._replaced[0][0] <= now - self.grace_seconds:
+            storage.delete(self.spark, self._replaced.pop(0)[1])

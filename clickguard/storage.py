@@ -145,6 +145,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def set_mtime(spark: SparkSession, path: str, epoch_ms: int) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.setTimes(jpath, int(epoch_ms), -1)

@@ -132,7 +132,7 @@ def test_log_files_are_ordered(spark, odd_dir):
     folder = work_folder(spark, "test_log_order")
     stores.access_log_upsert(spark, odd_dir, folder)
     root = folder[len("file:"):] if folder.startswith("file:") else folder
-    files = glob.glob(f"{root}/access_log/data/v=*/dt=*/*.parquet")
+    files = glob.glob(f"{root}/access_log/data/v=*/dt=*/bucket=*/*.parquet")
     assert files
     for path in files:
         t = pq.read_table(path, columns=["ip", "event_time", "url"]).to_pylist()
