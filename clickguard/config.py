@@ -32,6 +32,14 @@ class DetectionRule:
     watermark: str = "1 minute"
     ttl_seconds: int = 600
 
+    @property
+    def window_seconds(self) -> int:
+        """The window's length, for analyses that need windows of whole seconds that don't overlap."""
+        number, unit = self.window.split()
+        if unit not in ("second", "seconds") or self.slide not in (None, self.window):
+            raise ValueError(f"needs tumbling windows of whole seconds, not {self.window!r} every {self.slide!r}")
+        return int(number)
+
     def with_(self, **changes) -> "DetectionRule":
         return replace(self, **changes)
 

@@ -57,20 +57,23 @@ def parse_click(payload: Column | str) -> Column:
     unrepresentable time is null while the other fields stay.  Text that is
     not exactly one JSON object gives nulls.
     """
-    # A parser stops after the first value.  Between brackets and before a
-    # null, text of one object gives a list of that object and the null.
-    listed = F.concat(F.lit("["), _col(payload), F.lit(",null]"))
-    found = F.from_json(listed, _WHOLE_SECONDS, {"allowSingleQuotes": "false"})
+    # A parser stops after the first value.  Between brackets and before a mark,
+    # text of one object gives a list of that object and the mark.  The mark is
+    # the text's checksum, which text that closes the list itself doesn't hold.
+    text = _col(payload)
+    mark = F.crc32(text.cast("binary"))
+    listed = F.concat(F.lit("["), text, F.lit(',{"event_time":'), mark.cast("string"), F.lit("}]"))
+    found = F.from_json(listed, _WHOLE_SECONDS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The lambda binds the list, so that each payload is parsed once.
-    return F.transform(F.array(found), _only_click).getItem(0)
+    return F.transform(F.array(found), lambda x: _only_click(x, mark)).getItem(0)
 
 
-def _only_click(found: Column) -> Column:
+def _only_click(found: Column, mark: Column) -> Column:
     click = found.getItem(0)
     seconds = click.getField("event_time")
     time = F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))
     fields = [(time if f.name == "event_time" else click.getField(f.name)).alias(f.name) for f in WIRE_SCHEMA.fields]
-    return F.when((F.size(found) == 2) & found.getItem(1).isNull() & click.isNotNull(), F.struct(*fields))
+    return F.when((F.size(found) == 2) & (found.getItem(1).getField("event_time") == mark) & click.isNotNull(), F.struct(*fields))
 
 
 def strict_click(text: Column | str) -> Column:

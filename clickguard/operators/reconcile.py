@@ -32,3 +32,28 @@ def earliest(
     top = df.where(F.col(time_column).isNotNull()).orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *df.columns)
+
+
+def keyed_changes(replica: DataFrame, truth: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The change per key that turns ``replica`` into ``truth``: the key, ``action``, then the other columns of ``truth``.
+
+    ``insert`` adds a key that only ``truth`` has, ``delete`` removes one that
+    it lacks, and ``replace`` stands for a key that the replica holds with other
+    values or more than once.  Nulls are equal.  One shuffle on the key
+    compares both sides, with a row per key and task.
+    """
+    values = [c for c in truth.columns if c not in key]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*values).alias("_values"), F.lit(name == "replica").alias("_copy"))
+
+    copy, own = F.col("_copy"), ~F.col("_copy")
+    found = side(replica, "replica").unionByName(side(truth, "truth")).groupBy(*key).agg(
+        F.count_if(copy).alias("_copies"),
+        F.count_if(own).alias("_rows"),
+        F.max(F.when(copy, F.col("_values"))).alias("_held"),
+        F.max(F.when(own, F.col("_values"))).alias("_true"),
+    )
+    action = F.when(F.col("_copies") == 0, "insert").when(F.col("_rows") == 0, "delete")
+    action = action.when((F.col("_copies") != F.col("_rows")) | ~F.col("_held").eqNullSafe(F.col("_true")), "replace")
+    return found.withColumn("action", action).filter("action IS NOT NULL").select(*key, "action", *[F.col(f"_true.{c}").alias(c) for c in values])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.operators.reconcile import earliest, extra_rows, extra_rows_counted
-from clickguard.schemas import ACCESS_LOG_SCHEMA, EVENT_RECORD, conform
+from clickguard.operators.reconcile import earliest, extra_rows, extra_rows_counted, keyed_changes
+from clickguard.schemas import ACCESS_LOG_KEY, ACCESS_LOG_SCHEMA, EVENT_RECORD, conform
 from clickguard.sources.tables import read_table
 
 # Oracle SQL (DuckDB), stating the result independently: the hundred earliest timed clicks in a total order.
@@ -21,6 +21,19 @@ LIMIT 100
 # Oracle SQL (DuckDB), stating the result independently: click_log bound to the event record.
 SCHEMA_CONFORM_SQL = "SELECT url, ip, event_type, event_time FROM click_log"
 
+# Reference SQL (DuckDB): keys at which log_export differs from access_log.
+REPLICA_REPAIR_SQL = """
+WITH x AS (
+  SELECT ip, event_time, url, count(*) AS n, min((event_type IS NULL, event_type, is_bot IS NULL, is_bot)) AS v
+  FROM log_export GROUP BY ALL)
+SELECT ip, event_time, url,
+       CASE WHEN x.n IS NULL THEN 'insert' WHEN a.k IS NULL THEN 'delete' ELSE 'replace' END AS action,
+       event_type, is_bot
+FROM x FULL JOIN (SELECT *, 1 AS k FROM access_log) a USING (ip, event_time, url)
+WHERE x.n IS NULL OR a.k IS NULL OR x.n > 1
+   OR x.v IS DISTINCT FROM (event_type IS NULL, event_type, is_bot IS NULL, is_bot)
+"""
+
 
 def _log_pair(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     actual = conform(read_table(spark, sf_dir, "log_export"), ACCESS_LOG_SCHEMA)
@@ -47,3 +60,8 @@ def earliest_rows(spark: SparkSession, sf_dir: str, n: int = 100) -> DataFrame:
 def schema_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """click_log bound by name to the event record; extra columns dropped."""
     return conform(read_table(spark, sf_dir, "click_log"), EVENT_RECORD)
+
+
+def replica_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The changes that turn the exported copy back into the access log."""
+    return keyed_changes(*_log_pair(spark, sf_dir), ACCESS_LOG_KEY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from clickguard.config import DEFAULT_RULE
 from clickguard.operators.detection import detections, window_counts
 from clickguard.operators.expiry import ban_entries, live_entries
 from clickguard.operators.tagging import tag_with_history
-from clickguard.plans.common import DEFAULT_AS_OF
+from clickguard.plans.common import DEFAULT_AS_OF, SECOND_DAY
 from clickguard.schemas import ACCESS_LOG_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
@@ -95,6 +97,24 @@ SELECT ip, event_type, event_time, url, is_bot FROM b
 # Oracle SQL (DuckDB), stating the result independently: the stored access log.
 ACCESS_LOG_SCAN_SQL = "SELECT ip, event_type, event_time, url, is_bot FROM access_log"
 
+# Reference SQL (DuckDB): the busiest gateway's stored clicks since the second day.
+ACCESS_LOG_POINT_LOOKUP_SQL = """
+SELECT ip, event_type, event_time, url, is_bot FROM access_log
+WHERE ip = '100.64.0.1' AND event_time >= TIMESTAMPTZ '2026-03-03 00:00:00+00'
+ORDER BY event_time DESC, url
+"""
+
+# Reference SQL (DuckDB): the access log with flags by the click log's detections.
+ACCESS_LOG_REFLAG_SQL = """
+WITH d AS (
+  SELECT ip, epoch_us(event_time) // 10000000 * 10 + 10 AS d FROM click_log
+  WHERE event_time IS NOT NULL AND ip IS NOT NULL GROUP BY ip, epoch_us(event_time) // 10000000 HAVING count(*) > 20)
+SELECT ip, event_type, event_time, url,
+       EXISTS (SELECT 1 FROM d WHERE d.ip = a.ip AND d * 1000000 <= epoch_us(event_time)
+               AND epoch_us(event_time) < (d + 600) * 1000000) AS is_bot
+FROM access_log a
+"""
+
 # Oracle SQL (DuckDB), stating the result independently: distinct exported rows the stored log does not have.
 RECONCILE_DISTINCT_SQL = """
 SELECT ip, event_type, event_time, url, is_bot FROM log_export
@@ -187,6 +207,21 @@ def access_log_upsert(spark: SparkSession, sf_dir: str, folder: str | None = Non
     return AccessLog(spark, f"{root}/access_log").scan()
 
 
+def access_log_point_lookup(
+    spark: SparkSession, sf_dir: str, ip: str = "100.64.0.1", start: dt.datetime = SECOND_DAY, end: dt.datetime | None = None
+) -> DataFrame:
+    """One address's recent clicks, newest first, from the folders and blocks that can hold them."""
+    log = _stored_log(spark, sf_dir, f"{work_folder(spark, 'access_log_point_lookup')}/access_log")
+    return log.scan(ip, start, end).orderBy(F.desc("event_time"), "url")
+
+
+def access_log_reflag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Correct the stored flags by the detections of the whole click log and return the table."""
+    log = _stored_log(spark, sf_dir, f"{work_folder(spark, 'access_log_reflag')}/access_log")
+    log.reflag(_detections(spark, sf_dir), DEFAULT_RULE.ban_seconds)
+    return log.scan()
+
+
 def _export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return conform(read_table(spark, sf_dir, "log_export"), ACCESS_LOG_SCHEMA)
 

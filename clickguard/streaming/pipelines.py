@@ -13,6 +13,8 @@
   dropped.  Naming the broker's time as ``arrival`` puts an intake in front,
   which settles lateness by it, so that every run gives the same tables.
   Clicks missing a key field go to a rejects folder.
+* :func:`load_then_follow` - logs a topic's history in one batch and follows the
+  topic as a stream from there.
 * :func:`start_detection_check` - running window counts of a file stream,
   printed per micro-batch.
 * :func:`start_decode_check` - decoded clicks of a topic, printed per
@@ -23,6 +25,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +35,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
 from clickguard.operators.detection import detections
-from clickguard.operators.broadcast import BROADCAST_MAX_ROWS
 from clickguard.operators.tagging import tag_with_bans
 from clickguard.schemas import ACCESS_LOG_SCHEMA, BAN_SCHEMA, conform
 from clickguard.sinks.access_log import AccessLog
@@ -123,9 +126,7 @@ def start_tagging(
         bans = BanList(spark, layout.ban_list, rule.ttl_seconds)
 
         def put(batch: DataFrame, batch_id: int) -> None:
-            tagged = tag_with_bans(batch, bans.scan(), rule.ban_seconds, broadcast_max_rows=BROADCAST_MAX_ROWS)
-            # The stored list holds one row per address; no ban means not a bot.
-            rows = conform(tagged.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False))), ACCESS_LOG_SCHEMA)
+            rows = tag_by_list(batch, bans.scan(), rule)
             # A plain folder name, so the feed sees no partition column.
             rows.write.mode("overwrite").parquet(f"{layout.tagged}/batch-{batch_id:012d}")
 
@@ -181,6 +182,35 @@ def start_stop_bot(
     return [*intake, detection, tagger, ban_feed, log_feed]
 
 
+def tag_by_list(events: DataFrame, bans: DataFrame, rule: DetectionRule = DEFAULT_RULE) -> DataFrame:
+    """Access-log rows of a table or stream of clicks, flagged by a ban list with one row per address."""
+    tagged = tag_with_bans(events, bans, rule.ban_seconds)
+    return conform(tagged.withColumn("is_bot", F.coalesce("is_bot", F.lit(False))), ACCESS_LOG_SCHEMA)
+
+
+def load_then_follow(
+    history: DataFrame,
+    live: DataFrame,
+    cutover: dt.datetime,
+    to_rows: Callable[[DataFrame], DataFrame],
+    log: AccessLog,
+    checkpoint: str,
+    rejects_path: str,
+    arrival: str = "timestamp",
+) -> StreamingQuery:
+    """Log a topic's history in one batch, then follow the topic from there.
+
+    ``history`` and ``live`` are the same topic as a table and as a stream.
+    Messages that arrived before ``cutover`` are taken from the first and all
+    others from the second, so each is logged once whatever the cutover.
+    ``to_rows`` makes access-log rows of either.  Running this again after a stop
+    skips the history and goes on with the stream.
+    """
+    before = F.col(arrival) < F.lit(cutover)
+    log.write(to_rows(history.where(before)), name="history", batch_id=0, rejects_path=f"{rejects_path}/history")
+    return log.write(to_rows(live.where(~before)), name="live", checkpoint=checkpoint, rejects_path=f"{rejects_path}/live")
+
+
 def start_detection_check(
     events: DataFrame,
     rule: DetectionRule = DEFAULT_RULE,

@@ -159,3 +159,11 @@ def test_only_one_whole_object_with_a_numeric_time_is_a_click(spark):
         got = [(r.url, r.ip, r.event_time is not None, r.type) for r in clicks.orderBy("i").collect()]
         want = [("/x", "10.9.8.7", True, "view")] + [("/x", "10.9.8.7", False, "view")] * len(timeless) + [(None, None, False, None)] * len(broken)
         assert got == want
+
+
+def test_text_that_is_not_one_json_object_gives_nulls(spark):
+    # Deliberately broken payloads, made up for this test.
+    broken = ['{"ip":"a","event_time":5,"score":NaN}', '{"ip":"a"},null] x', '{"ip":"a"},{"event_time":7}]', '{"ip":"a"} x', '[{"ip":"a"}]', "null", ""]
+    rows = spark.createDataFrame([(t,) for t in [*broken, ' {"ip":"a"} ']], "text string")
+    found = [r.ip for r in rows.select(parse_click("text").alias("click")).select("click.ip").collect()]
+    assert found == [None] * len(broken) + ["a"]

@@ -7,7 +7,7 @@ from clickguard.plans import inspection, stores
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
 from clickguard.sinks.versioned import TableExistsError
-from clickguard.storage import work_folder
+from clickguard.storage import exists, work_folder
 from tests.conftest import assert_same_rows, oracle
 from tests.helpers import bans, ts
 
@@ -103,6 +103,9 @@ def test_queries_match_oracle_sql(spark, small_dir, odd_dir):
         assert_same_rows(inspection.reconcile_multiset(spark, folder), con, stores.RECONCILE_MULTISET_SQL)
         assert_same_rows(inspection.earliest_rows(spark, folder), con, inspection.EARLIEST_ROWS_SQL)
         assert_same_rows(inspection.schema_conform(spark, folder), con, inspection.SCHEMA_CONFORM_SQL)
+        assert_same_rows(stores.access_log_point_lookup(spark, folder), con, stores.ACCESS_LOG_POINT_LOOKUP_SQL)
+        assert_same_rows(stores.access_log_reflag(spark, folder), con, stores.ACCESS_LOG_REFLAG_SQL)
+        assert_same_rows(inspection.replica_repair(spark, folder), con, inspection.REPLICA_REPAIR_SQL)
 
 
 def test_upsert_and_backfill_on_dataset(spark, odd_dir):
@@ -147,3 +150,47 @@ def test_scan_keeps_years_above_9999(spark):
     )
     log.save(rows, "errorifexists")
     assert log.scan(start=dt.datetime(2020, 1, 1)).count() == 2
+
+
+def test_lookup_opens_only_folders_of_the_address_and_dates(spark):
+    log = AccessLog(spark, work_folder(spark, "access-log-lookup"))
+    rows = [(f"10.0.0.{i}", "click", 86400 * day + i, "/x", False) for i in range(40) for day in range(4)]
+    log.save(_log_rows(spark, [*rows, ("10.0.0.7", None, None, "/x", None)]))
+    found = log.scan("10.0.0.7", start=ts(86400), end=ts(86400 * 2 + 7))
+    assert [r.event_time.timestamp() for r in found.orderBy("event_time").collect()] == [86407.0]
+    assert {f.split("/dt=")[1].split("/")[0] for f in found.inputFiles()} == {"1970-01-02", "1970-01-03"}
+    assert len({f.rsplit("/", 1)[0] for f in found.inputFiles()}) == 2
+    assert "EqualTo(ip,10.0.0.7)" in found._jdf.queryExecution().executedPlan().toString()
+    assert log.scan("10.0.0.7").count() == 5 and log.scan(start=ts(0)).count() == 160
+
+
+def test_upsert_of_one_address_rewrites_one_folder(spark):
+    log = AccessLog(spark, work_folder(spark, "access-log-buckets"))
+    log.save(_log_rows(spark, [(f"10.0.0.{i}", "click", 86400 * day + i, "/x", False) for i in range(40) for day in range(3)]))
+    before = log.table.manifest()["parts"]
+    log.table.grace_seconds = 0
+    log.upsert(_log_rows(spark, [("10.0.0.7", "view", 86407, "/x", True)]))
+    after = log.table.manifest()["parts"]
+    changed = {p for p in after if after[p] != before[p]}
+    assert len(changed) == 1 and set(after) == set(before) and log.scan().count() == 120
+    # What the writer itself had written there is gone.
+    gone = changed.pop()
+    assert not exists(spark, log.table._part_dir(gone, before[gone])) and exists(spark, log.table._part_dir(gone, after[gone]))
+
+
+def test_reflag_rewrites_only_folders_whose_flags_change(spark):
+    log = AccessLog(spark, work_folder(spark, "access-log-reflag"))
+    log.save(_log_rows(spark, [("a", "click", 100, "/x", False), ("a", "click", 90000, "/x", None), ("b", None, 100, "/x", False)]))
+    found = bans(spark, [("a", 50), ("a", 60), (None, 1)])
+    assert log.reflag(found) == 2
+    assert [r[:1] + r[4:] for r in _content(log.scan())] == [("a", True), ("a", False), ("b", False)]
+    version = log.table.manifest()["version"]
+    assert log.reflag(found) == 0 and log.table.manifest()["version"] == version
+
+
+def test_changes_turn_the_replica_into_the_log(spark, odd_dir):
+    replica, truth = inspection._log_pair(spark, odd_dir)
+    changes = inspection.replica_repair(spark, odd_dir)
+    key = ["ip", "event_time", "url"]
+    added = changes.filter("action <> 'delete'").select(*truth.columns)
+    assert _content(replica.join(changes, key, "left_anti").select(*truth.columns).unionByName(added)) == _content(truth)

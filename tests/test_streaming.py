@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickguard.operators.detection import window_counts
@@ -8,11 +9,14 @@ from clickguard.operators.detection import detections
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sources.json_files import click_file_stream, read_click_files
 from clickguard.schemas import MESSAGE_SCHEMA
-from clickguard.sources.messages import message_stream
+from clickguard.sinks.versioned import TableExistsError
+from clickguard.sources.messages import decode_messages, message_stream
 from clickguard.storage import work_folder
 from clickguard.streaming.counts import latest_updates, stream_window_counts, write_counts
 from clickguard.streaming.late import read_late_report, start_late_report
+from clickguard.streaming.pipelines import load_then_follow, tag_by_list
 from clickguard.streaming.tagging import history_tagged_stream
+from tests.helpers import bans, ts
 
 FAR = 9_000_000_000_000
 # Clicks are laid out from a recent instant: Spark's first watermark is the
@@ -136,3 +140,43 @@ def test_access_log_stream_replay(spark):
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(src)
     _run([log.write_stream(stream, f"{folder}/chk", rejects_path=f"{folder}/rejects")])
     assert log.table.manifest()["version"] == version
+
+
+def test_save_mode_applies_at_the_first_start_only(spark):
+    folder = _local(spark, "test_stream_modes")
+    schema = "ip string, event_type string, event_time timestamp, url string, is_bot boolean"
+
+    def row(ip):
+        return spark.sql(f"SELECT '{ip}' ip, 'view' event_type, timestamp_seconds(10) event_time, 'u' url, true is_bot")
+
+    log = AccessLog.create_from(spark, f"{folder}/log", row("old"))
+    with pytest.raises(TableExistsError):
+        log.write(spark.readStream.schema(schema).parquet(folder), "errorifexists", "new", f"{folder}/none")
+    assert log.write(spark.readStream.schema(schema).parquet(folder), "ignore", "new", f"{folder}/none") is None
+    assert [r.ip for r in log.scan().collect()] == ["old"]
+    for ip in ("a", "b"):
+        row(ip).write.mode("append").parquet(f"{folder}/src")
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/src")
+        _run([AccessLog(spark, f"{folder}/log").write(stream, "overwrite", "rebuild", f"{folder}/chk")])
+    assert sorted(r.ip for r in log.scan().collect()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("cutover", [0, 25, 100])
+def test_any_cutover_logs_every_message_once(spark, cutover):
+    folder = _local(spark, "test_cutover")
+    payload = '"{\\"url\\": \\"/%d\\", \\"ip\\": \\"a\\", \\"event_time\\": %d}"'
+    rows = [(None, (payload % (i, i)).encode(), "click-events", 0, i, ts(i), 0) for i in range(50)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/topic")
+    log = AccessLog.create_from(spark, f"{folder}/log", spark.createDataFrame([], "ip string, event_type string, event_time timestamp, url string, is_bot boolean"))
+    for _ in range(2):
+        query = load_then_follow(
+            spark.read.parquet(f"{folder}/topic"),
+            message_stream(spark, "files", path=f"{folder}/topic"),
+            ts(cutover),
+            lambda m: tag_by_list(decode_messages(m), bans(spark, [("a", 30)])),
+            log,
+            f"{folder}/chk",
+            f"{folder}/rejects",
+        )
+        _run([query])
+        assert sorted((int(r.url[1:]), r.is_bot) for r in log.scan().collect()) == [(i, i >= 30) for i in range(50)]
