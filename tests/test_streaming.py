@@ -7,6 +7,7 @@ from clickguard.operators.detection import window_counts
 from clickguard.operators.tagging import tag_with_history
 from clickguard.operators.detection import detections
 from clickguard.sinks.access_log import AccessLog
+from clickguard.sinks.ban_list import BanList
 from clickguard.sources.json_files import click_file_stream, read_click_files
 from clickguard.schemas import MESSAGE_SCHEMA
 from clickguard.sinks.versioned import TableExistsError
@@ -14,6 +15,7 @@ from clickguard.sources.messages import decode_messages, message_stream
 from clickguard.storage import work_folder
 from clickguard.streaming.counts import latest_updates, stream_window_counts, write_counts
 from clickguard.streaming.late import read_late_report, start_late_report
+from clickguard.streaming.instant import start_instant_bans
 from clickguard.streaming.pipelines import load_then_follow, tag_by_list
 from clickguard.streaming.tagging import history_tagged_stream
 from tests.helpers import bans, ts
@@ -180,3 +182,17 @@ def test_any_cutover_logs_every_message_once(spark, cutover):
         )
         _run([query])
         assert sorted((int(r.url[1:]), r.is_bot) for r in log.scan().collect()) == [(i, i >= 30) for i in range(50)]
+
+
+def test_instant_bans_last_ten_minutes_and_leave_no_counts(spark):
+    folder = _local(spark, "test_instant")
+    files = [[T0] * 20, [T0 + 1, T0 + 10], [T0 + 609, T0 + 610], [T0 + 5000]]
+    for i, times in enumerate(files):
+        _write_file(f"{folder}/landing", f"f{i}.json", times, mtime=1_700_000_000 + i)
+    bans = BanList(spark, f"{folder}/bans").create()
+    events = click_file_stream(spark, f"{folder}/landing", max_files_per_batch=1)
+    _run([start_instant_bans(events, bans, folder, f"{folder}/chk")])
+    found = spark.read.parquet(f"{folder}/tagged").select(F.unix_seconds("event_time").alias("t"), "is_bot").distinct().collect()
+    assert sorted((r.t - T0, r.is_bot) for r in found) == [(0, False), (1, False), (10, True), (609, True), (610, False), (5000, False)]
+    assert [(r.ip, r.event_time.timestamp() - T0) for r in bans.scan().collect()] == [("a", 10)]
+    assert spark.read.parquet(f"{folder}/counts/batch-{3:012d}").count() == 1
