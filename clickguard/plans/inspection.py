@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickguard.operators.file_audit import audit_files, classified_lines
 from clickguard.operators.reconcile import earliest, extra_rows, extra_rows_counted, keyed_changes
 from clickguard.schemas import ACCESS_LOG_KEY, ACCESS_LOG_SCHEMA, EVENT_RECORD, conform
 from clickguard.sources.tables import read_table
@@ -65,3 +66,10 @@ def schema_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replica_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The changes that turn the exported copy back into the access log."""
     return keyed_changes(*_log_pair(spark, sf_dir), ACCESS_LOG_KEY)
+
+
+def audit_landing(lines: DataFrame, rejects_path: str) -> DataFrame:
+    """Audit the files that ``lines`` come from and write each rejected line to ``rejects_path``."""
+    lines = classified_lines(lines).persist()
+    lines.filter("kind = 'reject'").select("file_path", "line_number", "line").write.parquet(rejects_path)
+    return audit_files(lines)

@@ -11,7 +11,6 @@ from clickguard.sources.json_files import (
     read_click_files,
     read_click_lines,
     click_file_stream,
-    click_line_stream,
 )
 from clickguard.sources.tables import read_table
 
@@ -24,6 +23,5 @@ __all__ = [
     "read_click_files",
     "read_click_lines",
     "click_file_stream",
-    "click_line_stream",
     "read_table",
 ]

@@ -6,15 +6,15 @@ line separator and every line is parsed against the fixed wire schema, so
 blank lines are skipped, a line that is not one object becomes a row of
 nulls, and trailing carriage returns or padding change nothing.
 
-Two reading modes exist.  Line mode splits large files across tasks and is
-what tables and counts use.  File mode (``with_position=True``) reads each
-file whole so that every event keeps its file path and line number; landing
-files are small drops, so a file always fits in one task.
+Large files are split across tasks.  A line's number is its place in its block
+of the file plus the lines of the blocks before.  Only a stream that needs line
+numbers (``with_position=True``) reads each file whole, as blocks cannot be
+counted ahead there; its files are small drops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.payload import explode_click, parse_click
@@ -23,12 +23,20 @@ from clickguard.storage import MAX_FILE_AGE, qualified
 _BLANK = r"^[ \t\r\n]*$"
 
 
+def is_blank(line: Column) -> Column:
+    return line.rlike(_BLANK)
+
+
+def decode_line(line: Column) -> Column:
+    """One line's click, null unless the line is one JSON object."""
+    return parse_click(line)
+
+
 def decode_lines(lines: DataFrame, line_column: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse non-blank JSON lines into event columns, carrying ``keep``."""
-    parsed = parse_click(F.col(line_column))
     return (
-        lines.where(~F.col(line_column).rlike(_BLANK))
-        .select(*keep, explode_click(parsed))
+        lines.where(~is_blank(F.col(line_column)))
+        .select(*keep, explode_click(decode_line(F.col(line_column))))
         .withColumnRenamed("type", "event_type")
     )
 
@@ -41,10 +49,29 @@ def _relative_path(root: str) -> F.Column:
     ).otherwise(F.col("_metadata.file_path"))
 
 
-def read_click_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line under ``root`` with its relative file path and line number."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    return _explode_lines(raw, qualified(spark, root))
+def read_click_lines(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line under ``root`` with its relative file path and line number.
+
+    ``keep`` names fields of the file's metadata to carry along, such as
+    ``file_modification_time``.
+    """
+    lines = _read_lines(spark, root).select(
+        _relative_path(qualified(spark, root)).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        *[F.col(f"_metadata.{c}") for c in keep],
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    # Ids rise by one from line to line of a block.
+    blocks = lines.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    number = (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return lines.join(blocks, ["file_path", "_block"]).select("file_path", *keep, number.alias("line_number"), "line")
+
+
+def _read_lines(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
 
 
 def _explode_lines(raw: DataFrame, qualified_root: str) -> DataFrame:
@@ -63,19 +90,17 @@ def read_click_files(spark: SparkSession, root: str, with_position: bool = False
     """
     if with_position:
         return decode_lines(read_click_lines(spark, root), keep=("file_path", "line_number"))
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
-        .withColumnRenamed("value", "line")
-    )
-    return decode_lines(lines)
+    return decode_lines(_read_lines(spark, root), "value")
 
 
-def click_line_stream(
-    spark: SparkSession, root: str, max_files_per_batch: int | None = None, max_file_age: str = MAX_FILE_AGE
+def click_file_stream(
+    spark: SparkSession,
+    root: str,
+    max_files_per_batch: int | None = None,
+    with_position: bool = False,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
-    """Stream of raw lines from files appearing under ``root``.
+    """Stream of click events from JSON-lines files appearing under ``root``.
 
     Files are picked up once each, oldest modification time first, at most
     ``max_files_per_batch`` per micro-batch.  A file that arrives after the
@@ -89,17 +114,7 @@ def click_line_stream(
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return _explode_lines(reader.text(root, wholetext=True), qualified(spark, root))
-
-
-def click_file_stream(
-    spark: SparkSession,
-    root: str,
-    max_files_per_batch: int | None = None,
-    with_position: bool = False,
-    max_file_age: str = MAX_FILE_AGE,
-) -> DataFrame:
-    """Stream of click events from JSON-lines files appearing under ``root``, read as by :func:`click_line_stream`."""
-    lines = click_line_stream(spark, root, max_files_per_batch, max_file_age)
-    keep = ("file_path", "line_number") if with_position else ()
-    return decode_lines(lines, keep=keep)
+    if with_position:
+        lines = _explode_lines(reader.text(root, wholetext=True), qualified(spark, root))
+        return decode_lines(lines, keep=("file_path", "line_number"))
+    return decode_lines(reader.option("lineSep", "\n").text(root), "value")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from clickguard.functions.payload import clean_key, explode_click, lenient_payload, parse_click, strict_click
 from clickguard.operators.quality import decode_error_counts, split_rejects
 from clickguard.plans import decoding as plans
-from clickguard.sources.json_files import read_click_files
+from clickguard.sources.json_files import read_click_files, read_click_lines
 from clickguard.sources.messages import decode_messages, key_view, payload_view
+from clickguard.storage import work_folder, write_text
 
 # Made up for the test: an object quoted as a string whose final quote is
 # itself escaped, which isn't valid JSON.
@@ -167,3 +168,19 @@ def test_text_that_is_not_one_json_object_gives_nulls(spark):
     rows = spark.createDataFrame([(t,) for t in [*broken, ' {"ip":"a"} ']], "text string")
     found = [r.ip for r in rows.select(parse_click("text").alias("click")).select("click.ip").collect()]
     assert found == [None] * len(broken) + ["a"]
+
+
+def test_line_numbers_of_files_split_into_blocks(spark):
+    root = work_folder(spark, "line-numbers")
+    texts = {f"d{n}/f{n}.json": [f'{{"ip":"{n}-{i}"}}' + " " * (i % 90) for i in range(n)] for n in (1, 700, 1500)}
+    for name, lines in texts.items():
+        write_text(spark, f"{root}/{name}", "\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_click_lines(spark, root)
+        assert lines.rdd.getNumPartitions() > 10
+        found = {(r.file_path, r.line_number): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
