@@ -146,10 +146,15 @@ def repeated_documents(docs: DataFrame, key: str, text: str, source: str) -> Dat
     """The documents of a mix, each as many times as the mix takes its first word.
 
     Sources whose target exceeds their size have documents repeated, others
-    have documents left out.  Documents without words are left out.
+    have documents left out.  Documents without words are left out.  Rows of one
+    key and source, null ones too, form one document and stay together.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")), "mixing")
+    sized = docs.select(F.col(key).alias("name"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
+    sized = sized.groupBy("name", "source").agg(F.sum("size").alias("size"))
+    # The source is part of the key, as a key may occur in several.
+    sized = stored(sized.withColumn("key", F.struct("name", "source")), "mixing")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mixing")
-    times = mix(sized, targets).filter("start = 0").groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    repeated = docs.join(times.withColumnRenamed("key", key), key).withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select(*docs.columns)
+    times = mix(sized, targets).filter("start = 0").groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    times = times.select(F.col("key.name").alias("_name"), F.col("key.source").alias("_source"), "_times")
+    same = docs[key].eqNullSafe(times["_name"]) & docs[source].eqNullSafe(times["_source"])
+    return docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])

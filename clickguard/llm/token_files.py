@@ -13,6 +13,7 @@ All numbers are little-endian; a value's lowest bit comes first.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 
@@ -103,6 +104,11 @@ def _write(out, docs: Iterator[tuple[int | None, np.ndarray]], width: int) -> tu
     return n_ids, len(keys)
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that ``path`` lies in, and its path there; Spark's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Tokenise every document and write its ids, in ascending order of ``key``.
 
@@ -132,7 +138,7 @@ def write(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, fol
                     yield k, np.append(ids.astype("<u4"), np.uint32(end_id))
                 batch = next(batches, None)
 
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         store.create_dir(base, recursive=True)
         name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
         with store.open_output_stream(f"{base}/{name}") as out:
@@ -153,7 +159,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            store, path = fs.FileSystem.from_uri(row["path"])
+            store, path = file_system(row["path"])
             with store.open_input_file(path) as opened:
                 file = TokenFile(opened)
                 bounds = np.append(file.starts, file.n_ids)

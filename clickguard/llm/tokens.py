@@ -52,7 +52,8 @@ class TextEncoder:
     Tokenizers that split text at white space never join two words, so a text
     may be encoded word by word, each with the space before it.  Most words
     repeat, which makes this several times faster than encoding whole texts.
-    The strings of special tokens count as ordinary text.
+    A special token's string in a text gives that token, as it does in the
+    library.
     """
 
     def __init__(self, definition: str):
@@ -60,7 +61,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("u2" if self.vocabulary <= 1 << 16 else "u4")
         ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
