@@ -6,17 +6,22 @@ shingles near the start of that order: at least L among the first ``n - o + L``
 of a document of n shingles, if o is the overlap that a link needs.  A larger L
 means longer prefixes but fewer candidates.  Documents whose shingles are
 common, and would bring many candidates, get a larger L; a pair goes by the
-smaller of both.  Candidates are verified on their whole sets.
+smaller of both.
+
+Candidates are verified on their whole sets, each shingle cut to about one byte.
+That gives the most shingles two sets can share, so too few settle a pair, and
+so do clearly enough.  Pairs near the limit are decided on 64-bit hashes.
 
 Large groups are joined in two steps.  First each document is compared with a
 few others that stand for the shingles it shares, which joins most of a group
-by as many comparisons as it has documents.  Then all candidates are compared
-that aren't in the same group yet, so that no link between groups is missed.
+by as many comparisons as it has documents.  Then groups that share a shingle
+are paired, and only candidates of different groups are compared, so that no
+link between groups is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,12 @@ SLICES = 16
 MOST_SHARED = 4
 """The largest L."""
 
+GAP = 64
+"""About how far apart a set's shingles lie once they are cut."""
+
+SALTS = 16
+"""How many tasks may share the copies of one document."""
+
 FIRST_TRIES = 4
 """How many others a document is compared with in the first step."""
 
@@ -121,36 +132,80 @@ def _postings(signed: DataFrame) -> DataFrame:
     return signed.select("doc", "n", "most", "prefix").mapInArrow(kept, "shingle long, place int, doc long, n long, most int")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are linked, by comparing their whole sets.
+def _cut_bits(n: int) -> int:
+    return (n * GAP).bit_length()
 
-    Only the documents that occur in a pair leave the scan.  Sets travel as
-    32-bit hashes; even for texts of 10,000 words fewer than one pair in a
-    hundred has its overlap counted one too high.
-    """
+
+def cut_set(shingles: np.ndarray) -> bytes:
+    """A sorted set's leading bits, as steps from one to the next; 255 means that more follows."""
+    steps = np.diff((shingles >> np.uint64(64 - _cut_bits(len(shingles)))).astype(np.int64), prepend=0)
+    out = np.full(len(steps) + int((steps // 255).sum()), 255, dtype=np.uint8)
+    out[np.cumsum(steps // 255 + 1) - 1] = steps % 255
+    return out.tobytes()
+
+
+def most_shared(x: bytes, y: bytes) -> tuple[int, int, int]:
+    """The sizes of two cut sets, and the most shingles that they can share."""
+    sets = []
+    for data in (x, y):
+        steps = np.frombuffer(data, np.uint8)
+        sets.append(np.cumsum(steps, dtype=np.int64)[steps < 255])
+    n, m = map(len, sets)
+    bits = min(_cut_bits(n), _cut_bits(m))
+    (x, x_times), (y, y_times) = (np.unique(s >> (_cut_bits(len(s)) - bits), return_counts=True) for s in sets)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return n, m, int(np.minimum(x_times[i], y_times[j]).sum())
+
+
+def judged(x: bytes, y: bytes) -> bool | None:
+    """Whether two cut sets are linked; null if that takes their whole hashes."""
+    n, m, both = most_shared(x, y)
+    needed = -(-LEAST_PERCENT * (n + m) // (100 + LEAST_PERCENT))
+    if both < needed:
+        return False
+    # How many shingles may only seem shared, but for one pair in 10**10.
+    expected = (n - needed) * (m - needed) / 2 ** min(_cut_bits(n), _cut_bits(m))
+    seeming, chance = 1, expected
+    while chance > 1e-10:
+        seeming += 1
+        chance *= expected / seeming
+    return True if both >= needed + seeming else None
+
+
+def linked(x: bytes, y: bytes) -> bool:
+    """Whether two sets of 64-bit hashes are linked."""
+    x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= LEAST_PERCENT * (len(x) + len(y) - both)
+
+
+def _compared(docs: DataFrame, pairs: DataFrame, encode: Callable[[np.ndarray], bytes], compare: Callable[[bytes, bytes], bool | None]) -> DataFrame:
+    """``pairs`` of ``a`` and ``b`` with the verdict of ``compare``; only their documents leave the scan."""
     pairs = stored(pairs.select("a", "b"), "jaccard")
     ids = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     bits = docs.sparkSession.sparkContext.broadcast(membership.build(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["doc"].fill_null(0).to_numpy()
-            batch = batch.take(pa.array(np.flatnonzero(membership.may_contain(bits.value, keys))))
-            rows = [np.unique(shingle_set(t).astype("<u4")).tobytes() for t in batch["text"].to_pylist()]
+            batch = batch.take(pa.array(np.flatnonzero(membership.may_contain(bits.value, batch["doc"].to_numpy()))))
+            rows = [encode(shingle_set(t)) for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc"], pa.array(rows, pa.binary())], ["doc", "shingles"])
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = [compare(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+            yield pa.record_batch([batch["a"], batch["b"], pa.array(found, pa.bool_())], ["a", "b", "linked"])
 
     found = stored(docs.mapInArrow(sets, "doc long, shingles binary"), "jaccard")
     side = lambda key, out: found.select(F.col("doc").alias(key), F.col("shingles").alias(out))
-    return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(linked, "a long, b long"), "jaccard")
+    return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(verdicts, "a long, b long, linked boolean"), "jaccard")
+
+
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that are linked."""
+    compared = _compared(docs, pairs, cut_set, judged)
+    close = _compared(docs, compared.filter("linked IS NULL"), bytes, linked)
+    return compared.unionByName(close).filter("linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -159,16 +214,20 @@ def near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     ``key`` is a whole number that names a document.  Returns ``key``,
     ``n_shingles`` and ``component_id``, the least key that a chain of links
     reaches.  Texts without words, or null, are linked with nothing.  Rows with
-    a null key are left out.
+    a null key are left out.  Rows that repeat a key are one document: the links
+    of each count for all.
     """
     bounded_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc IS NOT NULL")
     signed = stored(_prefixes(docs, shingle_counts(docs)), "jaccard")
 
     # Documents with equal sets are compared only once, by the first of them.
-    equal = signed.filter("n > 0").groupBy("whole", "n").agg(F.min("doc").alias("first"))
-    known = stored(signed.filter("n > 0").select("doc", "whole", "n").join(equal, ["whole", "n"]).select("doc", "first"), "jaccard")
-    postings = stored(_postings(signed).join(known.filter("doc = first").select("doc"), "doc"), "jaccard")
+    worded = signed.filter("n > 0").select("doc", "whole", "n", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).alias("salt"))
+    equal = worded.groupBy("whole", "n").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    equal = equal.select("whole", "n", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    known = worded.join(equal, ["whole", "n", "salt"], "left").select("doc", F.coalesce("first", "doc").alias("first"))
+    known = stored(known, "jaccard")
+    postings = stored(_postings(signed).join(known.filter("doc = first").select("doc").distinct(), "doc"), "jaccard")
 
     alike = "least(n, m) * 100 >= greatest(n, m) * {}".format(LEAST_PERCENT)
     by_hash = F.min_by(F.struct("doc", "n"), F.xxhash64("doc"))
@@ -177,18 +236,30 @@ def near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     tried = postings.join(hubs, "shingle").select("doc", "n", F.col("hub.doc").alias("b"), F.col("hub.n").alias("m")).filter(f"doc <> b AND {alike}")
     best = Window.partitionBy("doc").orderBy(F.desc("count"), "b")
     tried = tried.groupBy("doc", "b").count().withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= FIRST_TRIES)
-    links = _verified(docs, tried.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
+    tried = tried.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+    links = _links(docs, tried)
 
     groups = stored(components(links), "jaccard")
     placed = postings.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     placed = stored(placed.join(several.select("shingle"), "shingle"), "jaccard")
-    other = placed.select("shingle", *(F.col(c).alias(d) for c, d in (("doc", "b"), ("n", "m"), ("place", "at"), ("most", "most_b"), ("component", "group_b"))))
-    needed = f"ceil({LEAST_PERCENT} * (n + m) / {100 + LEAST_PERCENT}.0D - 1e-9) - least(most, most_b) + 1"
-    met = placed.join(other, "shingle").filter(f"doc < b AND component <> group_b AND {alike} AND least(n - place, m - at) >= {needed}")
-    candidates = met.groupBy(F.col("doc").alias("a"), "b").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("most", "most_b")).alias("least_met"))
-    links = links.unionByName(_verified(docs, candidates.filter("met >= least_met")))
-
-    groups = components(links).withColumnRenamed("node", "first")
+    # A pair must agree in size and have enough shingles left, which a group's extremes tell for all its pairs.
+    reach = [F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("place")).alias("rest"), F.max("most").alias("most")]
+    sharing = placed.groupBy("shingle", "component").agg(*reach)
+    beside = sharing.select("shingle", *(F.col(c).alias(f"{c}_b") for c in sharing.columns if c != "shingle"))
+    needed = f"ceil({LEAST_PERCENT} * ({{}} + {{}}) / {100 + LEAST_PERCENT}.0D - 1e-9) - least(most, most_b) + 1"
+    possible = f"high * 100 >= low_b * {LEAST_PERCENT} AND high_b * 100 >= low * {LEAST_PERCENT} AND least(rest, rest_b) >= {needed.format('low', 'low_b')}"
+    groups = sharing.join(beside, "shingle").filter(f"component < component_b AND {possible}").select("shingle", "component", "component_b")
+    other = placed.select("shingle", *(F.col(c).alias(d) for c, d in (("component", "component_b"), ("doc", "b"), ("n", "m"), ("place", "at"), ("most", "most_b"))))
+    met = placed.join(groups, ["shingle", "component"]).join(other, ["shingle", "component_b"])
+    met = met.filter(f"{alike} AND least(n - place, m - at) >= {needed.format('n', 'm')}")
+    candidates = met.groupBy(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.min(F.least("most", "most_b")).alias("least_met"))
+    links = links.unionByName(_links(docs, candidates.filter("met >= least_met")))
+
+    # A key that occurs several times may stand in several groups of copies.
+    one = known.groupBy("doc").agg(F.min("first").alias("first"), F.max("first").alias("last"))
+    again = one.filter("first < last").select("doc").join(known, "doc").select(F.col("doc").alias("a"), F.col("first").alias("b"))
+    groups = components(links.unionByName(again)).withColumnRenamed("node", "first")
+    known = one.select("doc", "first")
     result = signed.select("doc", "n").join(known, "doc", "left").join(groups, "first", "left")
     return result.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id"))

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickguard.llm import components, fingerprints, jaccard, language, licenses, mixing, packing, preferences, quality, token_files, vectors
 from clickguard.llm.tokens import TextEncoder, read_definition
@@ -40,7 +41,8 @@ def odd_docs(spark):
 def test_word_by_word_ids_equal_those_of_whole_texts(name):
     encoder = TextEncoder(tokenizer(name))
     texts = ODD_TEXTS + ["a  b \n c. d,e 'tis it's 12.5", "end.  x", "A. B, c"]
-    whole = encoder._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts += ["<|endoftext|>", "so <|endoftext|> on<|endoftext|>. And\n<|startoftext|>  x", "<|endoftext |>"]
+    whole = Tokenizer.from_str(tokenizer(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [list(x) for x in encoder.encode(texts)] == [e.ids for e in whole]
 
 
@@ -235,7 +237,7 @@ def test_classifiers_on_held_out_documents(spark):
     for i in range(400):
         text = prose(i, 60) if i % 2 else " ".join(w[::-1] for w in prose(i, 60).split())
         rows.append((i, text if i % 8 else text.upper().replace(" ", "!! "), "xx" if i % 2 else "yy", int(i % 8 > 0)))
-    docs = spark.createDataFrame(rows + [(900, None, "xx", None), (901, "12 34", None, None)], "doc_id long, text string, lang string, good int")
+    docs = spark.createDataFrame(rows + [(900, None, "xx", None), (901, "12 34", None, None), (902, "½ ² Ⅷ ①", None, None)], "doc_id long, text string, lang string, good int")
     train = docs.filter("doc_id % 5 > 0")
     model = language.fit(train, "text", "lang", "doc_id")
     guess = language.predict(docs.filter("doc_id % 5 = 0 OR doc_id > 800"), "text", model).collect()
@@ -253,3 +255,45 @@ def test_empty_tables(spark, odd_docs):
     assert language.fit(none, "text", "source", "doc_id").languages == []
     assert quality.fit(none, "text", "doc_id", odd_docs.select("doc_id")) is None
     assert mixing.repeated_documents(none, "doc_id", "text", "source").count() == 0
+
+
+def test_repeated_and_missing_keys_in_a_mix(spark):
+    rows = [(i // 2 if i >= 5 else None, f"s{i % 2}", prose(i, 50), 3) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, times int")
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    targets = {r.source: r.target for r in mixing.source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).collect()}
+    mixed = mixing.repeated_documents(docs, "doc_id", "text", "source")
+    assert mixed.columns == docs.columns
+    words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(mixing.count_words(F.col("text"))).alias("n")).collect()}
+    assert all(abs(words[s] - targets[s]) <= 250 for s in targets)
+    assert mixed.filter("doc_id IS NULL").count() > 0
+
+
+def test_near_duplicates_of_repeated_keys(spark):
+    a, b, c = (prose(i, 80) for i in range(3))
+    docs = spark.createDataFrame([(5, a), (5, b), (3, a), (9, b + " new"), (7, c), (7, c), (None, a)], "doc_id long, text string")
+    found = jaccard.near_duplicates(docs, "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 3), (7, 7), (7, 7), (9, 3)]
+
+
+def test_cut_sets_settle_all_but_close_pairs():
+    draw = np.random.default_rng(4)
+    unsettled = 0
+    for n in (1, 3, 40, 500, 9000):
+        for share in (0.0, 0.5, 0.85, 0.88, 0.89, 0.9, 0.95, 1.0):
+            x = draw.integers(0, 1 << 64, n, dtype=np.uint64)
+            y = np.concatenate([x[: round(n * share)], draw.integers(0, 1 << 64, n - round(n * share), dtype=np.uint64)])
+            x, y = np.unique(x), np.unique(y)
+            found, exact = jaccard.judged(jaccard.cut_set(x), jaccard.cut_set(y)), jaccard.linked(x.tobytes(), y.tobytes())
+            assert jaccard.most_shared(jaccard.cut_set(x), jaccard.cut_set(y))[:2] == (n, n)
+            assert found in (None, exact)
+            unsettled += found is None and n >= 500
+    assert unsettled <= 4
+
+
+def test_a_large_group_and_others_that_share_its_passage(spark):
+    base, passage = prose(1, 60).split(), prose(2, 12)
+    group = [(i, " ".join([*base[: i % 50], f"v{i}", *base[i % 50 :]]) + " " + passage) for i in range(60)]
+    others = [(100 + i, prose(50 + i, 60) + " " + passage) for i in range(10)]
+    found = jaccard.near_duplicates(spark.createDataFrame(group + others, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: 0 for i in range(60)}, **{100 + i: 100 + i for i in range(10)}}
