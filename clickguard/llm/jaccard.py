@@ -179,8 +179,8 @@ def linked(x: bytes, y: bytes) -> bool:
     return 100 * both >= LEAST_PERCENT * (len(x) + len(y) - both)
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, encode: Callable[[np.ndarray], bytes], compare: Callable[[bytes, bytes], bool | None]) -> DataFrame:
-    """``pairs`` of ``a`` and ``b`` with the verdict of ``compare``; only their documents leave the scan."""
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are linked; only their documents leave the scan."""
     pairs = stored(pairs.select("a", "b"), "jaccard")
     ids = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     bits = docs.sparkSession.sparkContext.broadcast(membership.build(ids))
@@ -188,24 +188,25 @@ def _compared(docs: DataFrame, pairs: DataFrame, encode: Callable[[np.ndarray],
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.flatnonzero(membership.may_contain(bits.value, batch["doc"].to_numpy()))))
-            rows = [encode(shingle_set(t)) for t in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc"], pa.array(rows, pa.binary())], ["doc", "shingles"])
+            rows = [shingle_set(t) for t in batch["text"].to_pylist()]
+            columns = [pa.array([encode(r) for r in rows], pa.binary()) for encode in (cut_set, bytes)]
+            yield pa.record_batch([batch["doc"], *columns], ["doc", "cut", "whole"])
 
-    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [compare(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(found, pa.bool_())], ["a", "b", "linked"])
+    found = stored(docs.mapInArrow(sets, "doc long, cut binary, whole binary"), "jaccard")
 
-    found = stored(docs.mapInArrow(sets, "doc long, shingles binary"), "jaccard")
-    side = lambda key, out: found.select(F.col("doc").alias(key), F.col("shingles").alias(out))
-    return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(verdicts, "a long, b long, linked boolean"), "jaccard")
+    def compared(pairs: DataFrame, column: str, compare: Callable[[bytes, bytes], bool | None]) -> DataFrame:
+        def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                verdict = [compare(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+                yield pa.record_batch([batch["a"], batch["b"], pa.array(verdict, pa.bool_())], ["a", "b", "linked"])
 
+        side = lambda key, out: found.select(F.col("doc").alias(key), F.col(column).alias(out))
+        both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+        return both.mapInArrow(verdicts, "a long, b long, linked boolean")
 
-def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` that are linked."""
-    compared = _compared(docs, pairs, cut_set, judged)
-    close = _compared(docs, compared.filter("linked IS NULL"), bytes, linked)
-    return compared.unionByName(close).filter("linked").select("a", "b")
+    settled = stored(compared(pairs, "cut", judged), "jaccard")
+    close = compared(settled.filter("linked IS NULL"), "whole", linked)
+    return stored(settled.unionByName(close).filter("linked").select("a", "b"), "jaccard")
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
