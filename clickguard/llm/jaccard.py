@@ -32,6 +32,7 @@ from clickguard.llm import membership
 from clickguard.llm.common import bounded_batches, stored
 from clickguard.llm.components import components
 from clickguard.llm.shingles import mix, shingle_set
+from clickguard.operators.broadcast import bounded_broadcast
 
 LEAST_PERCENT = 80
 
@@ -45,6 +46,9 @@ MOST_SHARED = 4
 GAP = 64
 """About how far apart a set's shingles lie once they are cut."""
 
+MOST_SENT = 2_000_000
+"""Most ids sent to every task; beyond that they are joined by a shuffle."""
+
 SALTS = 16
 """How many tasks may share the copies of one document."""
 
@@ -194,7 +198,7 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     found = stored(docs.mapInArrow(sets, "doc long, cut binary, whole binary"), "jaccard")
 
-    def compared(pairs: DataFrame, column: str, compare: Callable[[bytes, bytes], bool | None]) -> DataFrame:
+    def compared(pairs: DataFrame, found: DataFrame, column: str, compare: Callable[[bytes, bytes], bool | None]) -> DataFrame:
         def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 verdict = [compare(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
@@ -204,8 +208,11 @@ def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
         return both.mapInArrow(verdicts, "a long, b long, linked boolean")
 
-    settled = stored(compared(pairs, "cut", judged), "jaccard")
-    close = compared(settled.filter("linked IS NULL"), "whole", linked)
+    settled = stored(compared(pairs, found, "cut", judged), "jaccard")
+    close = settled.filter("linked IS NULL")
+    # Whole sets are long, so that only those needed leave the scan while their ids are few enough to send along.
+    needed = close.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    close = compared(close, found.join(bounded_broadcast(needed, MOST_SENT), "doc", "left_semi"), "whole", linked)
     return stored(settled.unionByName(close).filter("linked").select("a", "b"), "jaccard")
 
 
