@@ -18,6 +18,8 @@ at scan speed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,11 @@ _QUOTED = r'^"(.+)"'
 _WHOLE_SECONDS = T.ArrayType(
     T.StructType([T.StructField(f.name, T.LongType() if f.name == "event_time" else f.dataType) for f in WIRE_SCHEMA.fields])
 )
+# The same with the time as it stands, be it a number or a string.
+_TEXT_TIMES = T.ArrayType(
+    T.StructType([T.StructField(f.name, T.StringType() if f.name == "event_time" else f.dataType) for f in WIRE_SCHEMA.fields])
+)
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Timestamps count microseconds in 64 bits.
 _MOST_SECONDS = (2**63 - 1) // 1_000_000
 
@@ -57,23 +64,28 @@ def parse_click(payload: Column | str) -> Column:
     unrepresentable time is null while the other fields stay.  Text that is
     not exactly one JSON object gives nulls.
     """
+    return _one_click(payload, _WHOLE_SECONDS, lambda time: time)
+
+
+def _one_click(payload: Column | str, schema: T.ArrayType, whole_seconds: Callable[[Column], Column]) -> Column:
+    """The wire struct of text that is one JSON object, else null."""
     # A parser stops after the first value.  Between brackets and before a mark,
     # text of one object gives a list of that object and the mark.  The mark is
     # the text's checksum, which text that closes the list itself doesn't hold.
     text = _col(payload)
     mark = F.crc32(text.cast("binary"))
     listed = F.concat(F.lit("["), text, F.lit(',{"event_time":'), mark.cast("string"), F.lit("}]"))
-    found = F.from_json(listed, _WHOLE_SECONDS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    found = F.from_json(listed, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The lambda binds the list, so that each payload is parsed once.
-    return F.transform(F.array(found), lambda x: _only_click(x, mark)).getItem(0)
+    return F.transform(F.array(found), lambda x: _only_click(x, mark, whole_seconds)).getItem(0)
 
 
-def _only_click(found: Column, mark: Column) -> Column:
+def _only_click(found: Column, mark: Column, whole_seconds: Callable[[Column], Column]) -> Column:
     click = found.getItem(0)
-    seconds = click.getField("event_time")
+    seconds = whole_seconds(click.getField("event_time"))
     time = F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))
     fields = [(time if f.name == "event_time" else click.getField(f.name)).alias(f.name) for f in WIRE_SCHEMA.fields]
-    return F.when((F.size(found) == 2) & (found.getItem(1).getField("event_time") == mark) & click.isNotNull(), F.struct(*fields))
+    return F.when((F.size(found) == 2) & (found.getItem(1).getField("event_time").cast("long") == mark) & click.isNotNull(), F.struct(*fields))
 
 
 def strict_click(text: Column | str) -> Column:
@@ -82,13 +94,34 @@ def strict_click(text: Column | str) -> Column:
     A JSON string is parsed once more; a JSON object is used directly;
     anything else (invalid JSON, numbers, arrays, null) gives nulls.
     """
+    return parse_click(_strict_payload(text))
+
+
+def _strict_payload(text: Column | str) -> Column:
     variant = F.try_parse_json(_col(text))
     kind = F.schema_of_variant(variant)
-    inner = (
+    return (
         F.when(kind == F.lit("STRING"), F.try_variant_get(variant, "$", "string"))
         .when(kind.startswith("OBJECT"), _col(text))
     )
-    return parse_click(inner)
+
+
+def repaired_click(text: Column | str) -> Column:
+    """The click of text that either decoder finds an object in, the strict one first.
+
+    Unlike the decoders, this also reads a time that is fractional, written with
+    an exponent, or a string that is exactly a JSON number; it is rounded down
+    to a whole second.  Text without an object gives null.
+    """
+    strict, lenient = (_one_click(payload(text), _TEXT_TIMES, _floored_seconds) for payload in (_strict_payload, lenient_payload))
+    return F.coalesce(strict, lenient)
+
+
+def _floored_seconds(time: Column) -> Column:
+    # More decimals than fit would be rounded, perhaps up to the next second.
+    digits = F.regexp_replace(time, r"(\.[0-9]{18})[0-9]+", "$1")
+    seconds = F.floor(F.when(time.rlike(_JSON_NUMBER), digits).try_cast("decimal(38,18)"))
+    return seconds.try_cast("long")
 
 
 def explode_click(parsed: Column | str) -> Column:
