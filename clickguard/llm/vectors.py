@@ -7,9 +7,13 @@ part of the query, less the known error of the codes, leave few vectors to
 compare exactly.
 
 Centres and codes are fitted on a bounded sample, for each length of vectors by
-itself; every vector is indexed and every vector is a query.  Equal vectors are compared once.  Long lists are cut
-into blocks that are compared pairwise, each by a task of its own, and only
-counts and one link per vector leave a task.
+itself; every vector is indexed and every vector is a query.  How close a list
+must be is fitted too: so that ``RECALL`` of all pairs at the least cosine meet,
+from one side or the other.  Closer pairs meet more often.
+
+Equal vectors are compared once.  Long lists are cut into blocks that are
+compared pairwise, each by a task of its own, and only counts and one link per
+linked vector leave a task.
 """
 
 from __future__ import annotations
@@ -31,8 +35,8 @@ SAMPLE = 16_000
 """Most vectors, on average, that centres and codes are fitted on; up to twice as many if lengths differ."""
 
 PARTS, CODES = 8, 32
-PROBE_MARGIN = 0.35
-"""A query looks into lists whose squared distance exceeds that of its own by at most this."""
+RECALL = 0.999
+"""The share of pairs at the least cosine that the lists searched shall bring together."""
 
 BLOCK = 2048
 
@@ -53,6 +57,23 @@ def _centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _margin(x: np.ndarray, centres: np.ndarray, least: float, pairs: int = 8192) -> float:
+    """By how much a list's squared distance may exceed that of a vector's own list to be searched.
+
+    Measured on partners at the least cosine, each a sampled vector turned
+    towards another one.
+    """
+    draw = np.random.default_rng(0)
+    x = x[draw.integers(len(x), size=pairs)]
+    aside = x[draw.permutation(pairs)]
+    aside = aside - (aside * x).sum(1, keepdims=True) * x
+    partners = least * x + np.sqrt(1.0 - least**2) * aside / np.maximum(1e-9, np.linalg.norm(aside, axis=1, keepdims=True))
+    ours, theirs = _squares(x, centres), _squares(partners, centres)
+    row = np.arange(pairs)
+    excess = np.minimum(ours[row, theirs.argmin(1)] - ours.min(1), theirs[row, ours.argmin(1)] - theirs.min(1))
+    return float(np.quantile(excess, RECALL, method="higher"))
+
+
 @dataclass
 class Quantiser:
     centres: np.ndarray
@@ -60,12 +81,15 @@ class Quantiser:
     """For each part of a vector, the values its codes stand for."""
     first: int
     """The number of the first centre's list; no two indexes share a number."""
+    margin: float
+    """A vector looks into lists whose squared distance exceeds that of its own by at most this."""
 
     @classmethod
-    def fit(cls, x: np.ndarray, lists: int, first: int) -> Quantiser:
+    def fit(cls, x: np.ndarray, lists: int, first: int, least: float) -> Quantiser:
         centres = _centres(x, lists)
         rest = x - centres[_squares(x, centres).argmin(1)]
-        return cls(centres, [_centres(p, CODES) for p in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)], first)
+        books = [_centres(p, CODES) for p in np.array_split(rest, min(PARTS, x.shape[1]), axis=1)]
+        return cls(centres, books, first, _margin(x, centres, least))
 
     def parts(self, rest: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rest, len(self.books), axis=1)
@@ -95,15 +119,22 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(index: Quantiser, number: int, queries, known, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of queries among known vectors of list ``number``: nodes, link counts and a linked node of each."""
-    (q_ids, q), (ids, x, copies) = queries, known
+    """Links of queries among known vectors of list ``number``: nodes, link counts and a linked node of each.
+
+    A known vector counts the link too if it does not search the query's list.
+    """
+    (q_ids, q, q_copies, homes), (ids, x, copies) = queries, known
     centre = index.centres[number - index.first]
     codes, off = index.encode(x - centre)
     near = index.distances(q - centre, codes) <= np.sqrt(2.0 - 2.0 * least) + off + 1e-6
     near &= q_ids[:, None] != ids
     rows = np.flatnonzero(near.any(1))
     linked = near[rows] & (q[rows] @ x.T >= least)
+    rows, linked = rows[linked.any(1)], linked[linked.any(1)]
     counts = (linked * copies).sum(1)
+    lists, at = np.unique(homes[rows], return_inverse=True)
+    searches = _squares(x, index.centres[lists - index.first]) <= _squares(x, centre[None]) + index.margin
+    unseen = ((linked & ~searches.T[at]) * q_copies[rows, None]).sum(0)
     mine, theirs, none = q_ids[rows], ids.copy(), np.iinfo(np.int64).max
     while True:  # spread the least id along the links
         new_mine = np.minimum(mine, np.where(linked, theirs, none).min(1, initial=none))
@@ -111,8 +142,8 @@ def _compare(index: Quantiser, number: int, queries, known, least: float) -> tup
         if (new_mine == mine).all() and (new_theirs == theirs).all():
             break
         mine, theirs = new_mine, new_theirs
-    moved = theirs != ids
-    return np.concatenate([q_ids[rows], ids[moved]]), np.concatenate([counts, np.zeros(moved.sum(), np.int64)]), np.concatenate([mine, theirs[moved]])
+    told = (theirs != ids) | (unseen > 0)
+    return np.concatenate([q_ids[rows], ids[told]]), np.concatenate([counts, unseen[told]]), np.concatenate([mine, theirs[told]])
 
 
 def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE) -> DataFrame:
@@ -144,7 +175,7 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
     indexes: dict[int, Quantiser] = {}
     first = 0
     for d, sample in samples.items():
-        indexes[d] = Quantiser.fit(_unit(sample), int(np.clip(np.sqrt(sizes[d]) / 4, 1, max(1, len(sample) // 8))), first)
+        indexes[d] = Quantiser.fit(_unit(sample), int(np.clip(np.sqrt(sizes[d]) / 4, 1, max(1, len(sample) // 8))), first, least)
         first += len(indexes[d].centres)
     shared = spark.sparkContext.broadcast(indexes)
 
@@ -154,7 +185,7 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
             index = shared.value[x.shape[1]]
             squares = _squares(x, index.centres)
             own = squares.argmin(1)
-            row, number = np.nonzero(squares <= squares.min(1, keepdims=True) + PROBE_MARGIN)
+            row, number = np.nonzero(squares <= squares.min(1, keepdims=True) + index.margin)
             take = np.concatenate([np.arange(len(x)), row])
             is_query = np.repeat([False, True], [len(x), len(row)])
             data = [v.tobytes() for v in x]
@@ -162,14 +193,15 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
                 [
                     *(batch[c].take(pa.array(take)) for c in ("label", "node", "copies")),
                     pa.array(np.concatenate([own, number]) + index.first),
+                    pa.array(own[take] + index.first),
                     pa.array(is_query),
                     pa.array([data[i] for i in take], pa.binary()),
                 ],
-                ["label", "node", "copies", "list", "is_query", "x"],
+                ["label", "node", "copies", "list", "home", "is_query", "x"],
             )
 
     kind = distinct.schema["label"].dataType.simpleString()
-    placed = distinct.mapInArrow(listed, f"label {kind}, node long, copies long, list long, is_query boolean, x binary")
+    placed = distinct.mapInArrow(listed, f"label {kind}, node long, copies long, list long, home long, is_query boolean, x binary")
     placed = stored(placed, "vectors")
     blocks = lambda of: F.greatest(F.lit(1), F.ceil(F.count_if(of) / BLOCK)).cast("int")
     cut = placed.groupBy("label", "list").agg(blocks(F.col("is_query")).alias("across"), blocks(~F.col("is_query")).alias("down"))
@@ -183,15 +215,16 @@ def near_vectors(rows: DataFrame, key: str, vector: str, label: str, least: floa
 
     def compared(group: pa.Table) -> pa.Table:
         asks = group["is_query"].to_numpy()
-        ids, copies = group["node"].to_numpy(), group["copies"].to_numpy()
+        ids, copies, homes = (group[c].to_numpy() for c in ("node", "copies", "home"))
         if asks.all() or not asks.any():
             found = (np.zeros(0, np.int64),) * 3
         else:
             x = np.stack([np.frombuffer(v, "<f8") for v in group["x"].to_pylist()])
-            found = _compare(shared.value[x.shape[1]], group["list"][0].as_py(), (ids[asks], x[asks]), (ids[~asks], x[~asks], copies[~asks]), least)
+            queries, known = (ids[asks], x[asks], copies[asks], homes[asks]), (ids[~asks], x[~asks], copies[~asks])
+            found = _compare(shared.value[x.shape[1]], group["list"][0].as_py(), queries, known, least)
         return pa.table(dict(zip(("node", "links", "near"), map(pa.array, found))))
 
-    columns = ["label", "list", "i", "j", "node", "copies", "is_query", "x"]
+    columns = ["label", "list", "i", "j", "node", "copies", "home", "is_query", "x"]
     found = dealt.select(*columns).groupBy("label", "list", "i", "j").applyInArrow(compared, "node long, links long, near long")
     found = stored(found, "vectors")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -139,6 +139,36 @@ def test_near_vectors_match_brute_force(spark):
     linked = (unit @ unit.T >= 0.93) & (np.arange(65)[:, None] % 2 == np.arange(65) % 2) & ~np.eye(65, dtype=bool)
     expected = {i: int(n) for i, n in enumerate(linked.sum(1))} | {r[0]: 0 for r in odd}
     assert {r.id: r.n_links for r in found} == expected
+    reached = linked | np.eye(65, dtype=bool)
+    for _ in range(7):
+        reached = reached @ reached
+    groups = {i: int(g) for i, g in enumerate(reached.argmax(1))} | {r[0]: r[0] for r in odd}
+    assert {r.id: r.component_id for r in found} == groups
+
+
+def test_near_vectors_search_few_lists(spark):
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(6000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = draw.normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    partners = 0.94 * x + np.sqrt(1 - 0.94**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.concatenate([x, partners])
+
+    index = vectors.Quantiser.fit(x, 30, 0, 0.93)
+    squares = vectors._squares(x, index.centres)
+    assert (squares <= squares.min(1, keepdims=True) + index.margin).sum(1).mean() < 10
+
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], "id long, v array<double>, label string")
+    found = {r.id: r.n_links for r in vectors.near_vectors(table, "id", "v", "label").collect()}
+    links = np.concatenate([(x[i : i + 2000] @ x.T >= 0.93).sum(1) - 1 for i in range(0, len(x), 2000)])
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.995 * links.sum()
+    # Both ends of a link count it.
+    assert sum(found[i] != found[i + 6000] for i in range(6000) if links[i] == links[i + 6000] == 1) == 0
+
+
+def test_no_vectors(spark):
+    assert vectors.near_vectors(spark.createDataFrame([], "id long, v array<double>, label string"), "id", "v", "label").isEmpty()
 
 
 def test_near_vectors_of_several_lengths(spark):
