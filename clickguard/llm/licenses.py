@@ -10,8 +10,11 @@ file.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -84,12 +87,15 @@ LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 WHOLE_LICENSE = 80
 """Notices of at least so many words are whole licences; a shorter one counts only where none of them is found."""
 
+LINES_AT_ONCE = 1 << 16
+
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9][\w.+:-]*\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)")
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _words(text: str) -> Iterator[str]:
+    """The words one by one, as a list of all would take many times a long text's size."""
+    return map(itemgetter(0), _WORD.finditer(text.lower()))
 
 
 class Matcher:
@@ -100,7 +106,7 @@ class Matcher:
         counts = [Counter(_words(text)) for _, text in notices]
         self.column = {w: i for i, w in enumerate(sorted(set().union(*counts)))}
         # The notices' own lines count too, so that common words weigh little also among few files.
-        own = [set(words) for _, text in notices for words in _word_lines(text)]
+        own = [words for _, text in notices for line in text.split("\n") if (words := set(_words(line)))]
         lines, with_word = lines + len(own), Counter(with_word) + Counter(w for words in own for w in words)
         self.other = float(np.log(1.0 + lines)) + 1.0
         self.idf = np.array([np.log((1.0 + lines) / (1.0 + with_word[w])) + 1.0 for w in self.column])
@@ -115,8 +121,9 @@ class Matcher:
     def best(self, text: str, whole: bool) -> tuple[float, str | None]:
         """The highest cosine and its licence; ``whole`` also compares the text as a whole.
 
-        A word of no notice weighs as much as the rarest.  The cosine is 0 if no
-        passage can reach the least one.
+        A word of no notice weighs as much as the rarest.  Passages that cannot
+        reach the least cosine, as their words show, are left out; the cosine is
+        0 if none is left.
         """
         if tag := _TAG.search(text):
             return 1.0, tag[1]
@@ -125,7 +132,7 @@ class Matcher:
         possible = np.flatnonzero(self.shares[present].sum(axis=0) >= self.least**2 - 1e-9)
         if not len(possible):
             return 0.0, None
-        lines = _Lines(self, _word_lines(text))
+        lines = _Lines(self, text)
         found = (0.0, None)
         for group in (possible[self.sizes[possible] >= WHOLE_LICENSE], possible[self.sizes[possible] < WHOLE_LICENSE]):
             cosine, notice = lines.best(group, whole)
@@ -136,51 +143,72 @@ class Matcher:
         return found
 
 
-def _word_lines(text: str) -> list[list[str]]:
-    """The words of each line that has any."""
-    return [words for line in text.split("\n") if (words := _words(line))]
-
-
 class _Lines:
-    """The lines of one text, as numbered words in one row."""
+    """The lines of one text that have words, as numbered words in one row.
 
-    def __init__(self, matcher: Matcher, lines: list[list[str]]):
-        self.matcher, known = matcher, len(matcher.column)
-        others: dict[str, int] = {}
-        self.ids = np.array([matcher.column[w] if w in matcher.column else known + others.setdefault(w, len(others)) for line in lines for w in line], dtype=np.int64)
-        self.weights = np.concatenate([matcher.idf, np.full(len(others), matcher.other)])
-        self.starts = np.cumsum([0] + [len(line) for line in lines])
+    Arrays hold a few numbers for each word of the text, at any time for one
+    notice only.
+    """
 
-    def best(self, notices: np.ndarray, whole: bool) -> tuple[float, int]:
-        """The highest cosine of a run of lines with one of the notices, and that notice.
+    def __init__(self, matcher: Matcher, text: str):
+        self.matcher, self.known = matcher, len(matcher.column)
+        numbers = defaultdict(count(self.known).__next__, matcher.column)
+        ids, starts = array("i"), array("q", [0])
+        for line in re.finditer("[^\n]+", text):
+            ids.extend(map(numbers.__getitem__, _words(line[0])))
+            if len(ids) > starts[-1]:
+                starts.append(len(ids))
+        self.ids, self.starts = np.array(ids, np.int32), np.array(starts, np.int64)
+        self.weights = np.append(matcher.idf, np.full(len(numbers) - self.known, matcher.other))
+        self.squares = self._sums(self.weights**2)
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        """Running totals of the words' values; words beyond the last value have that value."""
+        sums = np.zeros(len(self.ids) + 1)
+        np.cumsum(values[np.minimum(self.ids, len(values) - 1)], out=sums[1:])
+        return sums
+
+    def _runs(self, notice: int, whole: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of lines, as first words and ends, with the most that their cosine can be.
 
         Runs are single lines, and from each line on those just shorter and just
         longer than the notice.
         """
-        if not len(notices) or len(self.starts) < 2:
-            return 0.0, -1
-        starts, known = self.starts, len(self.matcher.column)
-        first = np.arange(len(starts) - 1)
-        squares = np.concatenate([[0.0], np.cumsum(self.weights[self.ids] ** 2)])
-        runs = []
-        for notice in notices:
-            row = np.append(self.matcher.notices[notice], 0.0)
-            dots = np.concatenate([[0.0], np.cumsum(row[np.minimum(self.ids, known)] * self.weights[self.ids])])
-            longer = np.minimum(np.searchsorted(starts, starts[:-1] + self.matcher.sizes[notice]), len(starts) - 1)
-            ends = [first + 1, longer, np.maximum(longer - 1, first + 1)]
-            pairs = np.unique(np.concatenate([np.stack([first, end], axis=1) for end in ends] + [np.array([[0, len(starts) - 1]])] * whole), axis=0)
-            a, b = starts[pairs[:, 0]], starts[pairs[:, 1]]
+        dots = self._sums(np.append(self.matcher.notices[notice] * self.matcher.idf, 0.0))
+        last = len(self.starts) - 1
+        for at in range(0, last, LINES_AT_ONCE):
+            first = np.arange(at, min(at + LINES_AT_ONCE, last))
+            longer = np.minimum(np.searchsorted(self.starts, self.starts[first] + self.matcher.sizes[notice]), last)
+            ends = first + 1, longer, np.maximum(longer - 1, first + 1)
+            a, b = np.tile(self.starts[first], 3), self.starts[np.concatenate(ends)]
             # Repeated words only make a run's vector longer than this.
-            bound = (dots[b] - dots[a]) / np.sqrt(squares[b] - squares[a])
-            runs += [(x, i, j, notice) for x, i, j in zip(bound.tolist(), a.tolist(), b.tolist()) if x > 0]
+            yield (dots[b] - dots[a]) / np.sqrt(self.squares[b] - self.squares[a]), a, b
+        if whole:
+            yield dots[-1:] / np.sqrt(self.squares[-1:]), self.starts[:1], self.starts[-1:]
+
+    def _cosine(self, notice: int, a: int, b: int) -> float:
+        x = np.bincount(self.ids[a:b], minlength=self.known)
+        x = x * self.weights[: len(x)]
+        return min(1.0, float(self.matcher.notices[notice] @ x[: self.known] / np.sqrt(x @ x)))
+
+    def best(self, notices: np.ndarray, whole: bool) -> tuple[float, int]:
+        """The highest cosine of a run of lines with one of the notices, and that notice."""
         best = (0.0, -1)
-        for bound, a, b, notice in sorted(runs, key=lambda run: -run[0]):
-            if bound <= best[0]:
+        if len(self.starts) < 2:
+            return best
+        least = self.matcher.least - 1e-9
+        most = {notice: max(bound.max() for bound, _, _ in self._runs(notice, whole)) for notice in notices.tolist()}
+        for notice in sorted(most, key=most.get, reverse=True):
+            if most[notice] < max(least, best[0]):
                 break
-            x = np.bincount(self.ids[a:b], minlength=known)
-            x = x * self.weights[: len(x)]
-            cosine = min(1.0, float(self.matcher.notices[notice] @ x[:known] / np.sqrt(x @ x)))
-            best = max(best, (cosine, int(notice)))
+            for bound, a, b in self._runs(notice, whole):
+                likely = np.flatnonzero(bound >= least)
+                for i in likely[np.argsort(-bound[likely], kind="stable")]:
+                    if bound[i] <= best[0]:
+                        break
+                    cosine = self._cosine(notice, a[i], b[i])
+                    if cosine > best[0]:
+                        best = cosine, notice
         return best
 
 

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -327,3 +328,22 @@ def test_a_large_group_and_others_that_share_its_passage(spark):
     others = [(100 + i, prose(50 + i, 60) + " " + passage) for i in range(10)]
     found = jaccard.near_duplicates(spark.createDataFrame(group + others, "doc_id long, text string"), "doc_id", "text").collect()
     assert {r.doc_id: r.component_id for r in found} == {**{i: 0 for i in range(60)}, **{100 + i: 100 + i for i in range(10)}}
+
+
+def test_long_text_of_license_words_takes_little_memory():
+    draw = random.Random(2)
+    words = sorted({w for _, text in licenses.NOTICES for w in licenses._words(text)})
+    filler = "\n".join(" ".join(draw.choices(words, k=9)) for _ in range(30_000))
+    matcher = licenses.Matcher(licenses.NOTICES, 1000, {}, licenses.LEAST_COSINE)
+    tracemalloc.start()
+    try:
+        assert matcher.best(filler, True)[0] < licenses.LEAST_COSINE
+        found = matcher.best(f"{filler}\n{licenses.TEXTS['MPL-2.0']}\n{filler}", True)
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(filler)
+    finally:
+        tracemalloc.stop()
+    assert found[1] == "MPL-2.0" and found[0] > 0.9
+
+
+def test_no_files(spark):
+    assert licenses.scan(spark.createDataFrame([], "path string, text string")).isEmpty()
