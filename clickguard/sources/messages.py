@@ -75,6 +75,8 @@ def message_stream(
     if source == "files":
         if path is None:
             raise ValueError("a file-backed message stream needs a path")
+        if max_messages_per_batch:
+            raise ValueError("files are taken whole: cap them with max_files_per_batch")
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", max_file_age)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))

@@ -1,13 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickguard.functions.payload import clean_key, explode_click, lenient_payload, parse_click, strict_click
 from clickguard.operators.quality import decode_error_counts, split_rejects
 from clickguard.plans import decoding as plans
 from clickguard.sources.json_files import read_click_files, read_click_lines
-from clickguard.sources.messages import decode_messages, key_view, payload_view
+from clickguard.sources.messages import decode_messages, key_view, message_stream, payload_view
 from clickguard.storage import work_folder, write_text
 
 # Made up for the test: an object quoted as a string whose final quote is
@@ -184,3 +185,8 @@ def test_line_numbers_of_files_split_into_blocks(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
+def test_files_cannot_be_capped_by_messages(spark, tmp_path):
+    with pytest.raises(ValueError, match="max_files_per_batch"):
+        message_stream(spark, "files", path=str(tmp_path), max_messages_per_batch=30)
