@@ -74,11 +74,12 @@ def _read_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
 
 
-def _explode_lines(raw: DataFrame, qualified_root: str) -> DataFrame:
+def _explode_lines(raw: DataFrame, qualified_root: str, *keep: Column) -> DataFrame:
     return raw.select(
+        *keep,
         _relative_path(qualified_root).alias("file_path"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    ).withColumn("line_number", (F.col("pos") + 1).cast("int")).drop("pos")
 
 
 def read_click_files(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
@@ -99,6 +100,7 @@ def click_file_stream(
     max_files_per_batch: int | None = None,
     with_position: bool = False,
     max_file_age: str = MAX_FILE_AGE,
+    with_arrival: bool = False,
 ) -> DataFrame:
     """Stream of click events from JSON-lines files appearing under ``root``.
 
@@ -106,6 +108,11 @@ def click_file_stream(
     ``max_files_per_batch`` per micro-batch.  A file that arrives after the
     first micro-batch and is older than the newest one by more than
     ``max_file_age`` is skipped; by default none is.
+
+    ``with_arrival`` is for jobs that go by the order in which files arrived,
+    however many share a micro-batch.  It adds the position and ``file_time``,
+    when the file was last changed, and keeps blank lines, marked by
+    ``is_blank``, so that a file without clicks still has its place.
     """
     reader = (
         spark.readStream.schema("value string")
@@ -114,6 +121,10 @@ def click_file_stream(
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    if with_arrival:
+        lines = _explode_lines(reader.text(root, wholetext=True), qualified(spark, root), F.col("_metadata.file_modification_time").alias("file_time"))
+        clicks = explode_click(decode_line(F.col("line")))
+        return lines.select("file_time", is_blank(F.col("line")).alias("is_blank"), "file_path", "line_number", clicks).withColumnRenamed("type", "event_type")
     if with_position:
         lines = _explode_lines(reader.text(root, wholetext=True), qualified(spark, root))
         return decode_lines(lines, keep=("file_path", "line_number"))

@@ -1,4 +1,4 @@
-"""Taking in a topic's clicks so that the same ones are late in every run.
+"""Taking in clicks so that the same ones are late in every run.
 
 Spark drops a click when its time lies behind the watermark, which moves between
 micro-batches.  How messages fall into these depends on load, restarts and
@@ -7,17 +7,20 @@ when its time lies more than the allowed lateness behind the greatest time of
 all earlier minutes.  Clicks in time are written once, for the stateful jobs to
 follow.  Their own watermark is never ahead of this rule as long as a
 micro-batch ends with a minute.
+
+Clicks from a landing folder are judged file by file, so that a micro-batch may
+take any number of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.config import DEFAULT_RULE, DetectionRule
-from clickguard.operators.lateness import greatest_before
-from clickguard.storage import exists, rename, work_folder
+from clickguard.operators.lateness import greatest_before, judged_by_place
+from clickguard.storage import MAX_FILE_AGE, exists, mkdirs, rename, work_folder
 
 REMEMBERED = "1 hour"
 """Greatest times are remembered for each minute this far back, for partitions that fall behind; older minutes count as one."""
@@ -50,13 +53,42 @@ def start_intake(
 
             late = F.col("event_time") <= F.col("seen") - F.expr(f"INTERVAL {rule.watermark}")
             judged = batch.join(greatest_before(minutes, "_minute"), "_minute", "left").withColumn("_late", F.coalesce(late, F.lit(False)))
-            judged = judged.drop("_minute", "seen")
-            judged.filter("_late").drop("_late").write.mode("overwrite").parquet(f"{folder}/late/batch-{batch_id:012d}")
-            # The finished folder appears at once, so that followers never see a part of it, nor a second version.
-            draft = work_folder(spark, "intake")
-            judged.filter("NOT _late").drop("_late").write.parquet(draft)
-            rename(spark, draft, clicks)
+            _publish(judged.drop("_minute", "seen"), folder, batch_id)
         finally:
             batch.unpersist()
 
     return events.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint).start()
+
+
+def start_file_intake(files: DataFrame, folder: str, checkpoint: str, lateness_seconds: int = 60) -> StreamingQuery:
+    """The same for the clicks of a landing folder, each file being late or not by those before it.
+
+    ``files`` is a click file stream with arrivals.
+    """
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        if exists(batch.sparkSession, f"{folder}/clicks/batch-{batch_id:012d}"):
+            return
+        batch = batch.persist()
+        try:
+            judged = judged_by_place(batch, batch_id, f"{folder}/clock", ("file_time", "file_path"), lateness_seconds)
+            _publish(judged.filter("NOT is_blank").drop("is_blank", "file_time"), folder, batch_id)
+        finally:
+            batch.unpersist()
+
+    return files.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint).start()
+
+
+def _publish(judged: DataFrame, folder: str, batch_id: int) -> None:
+    judged.filter("_late").drop("_late").write.mode("overwrite").parquet(f"{folder}/late/batch-{batch_id:012d}")
+    # The finished folder appears at once, so that followers never see a part of it, nor a second version.
+    draft = work_folder(judged.sparkSession, "intake")
+    judged.filter("NOT _late").drop("_late").write.parquet(draft)
+    rename(judged.sparkSession, draft, f"{folder}/clicks/batch-{batch_id:012d}")
+
+
+def taken_in(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The stream of clicks that an intake lets through."""
+    mkdirs(spark, f"{folder}/clicks")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+    return reader.parquet(f"{folder}/clicks")

@@ -42,7 +42,7 @@ from clickguard.sinks.ban_list import BanList
 from clickguard.sinks.console import preview
 from clickguard.storage import MAX_FILE_AGE, mkdirs
 from clickguard.streaming.counts import stream_window_counts
-from clickguard.streaming.intake import start_intake
+from clickguard.streaming.intake import start_intake, taken_in
 from clickguard.streaming.tagging import history_tagged_stream
 
 
@@ -172,9 +172,7 @@ def start_stop_bot(
     intake = []
     if arrival is not None:
         intake = [start_intake(events, layout.intake, f"{layout.checkpoints}/intake", arrival, rule)]
-        mkdirs(spark, f"{layout.intake}/clicks")
-        reader = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-        events = reader.parquet(f"{layout.intake}/clicks")
+        events = taken_in(spark, layout.intake, events.schema)
     detection = start_detection(events, layout, rule)
     tagger = start_tagging(spark, events, layout, tagging, id_columns, rule)
     ban_feed = start_ban_list_feed(spark, layout, rule, ban_trigger)
