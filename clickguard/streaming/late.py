@@ -4,19 +4,19 @@ Spark drops a row from a windowed count when its event time is at or below
 the watermark that was in force for the previous micro-batch, i.e. the
 greatest event time seen up to two micro-batches earlier minus the allowed
 lateness.  Spark does not expose the dropped rows, so this report follows the
-same rule on its own copy of the stream: every micro-batch records its
-greatest event time (a one-row Parquet file per batch, so restarts recover
-it) and emits the rows at or below that bound.  Late rows still flow on to
-tagging and logging; only the counts leave them out.
+same rule on its own copy of the stream.  Told how the rows of a micro-batch
+arrived, it judges them file by file, as if each file had been a micro-batch of
+its own.  Late rows still flow on to tagging and logging; only the counts leave
+them out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard import storage
+from clickguard.operators.lateness import judged_by_place
 
 
 def start_late_report(
@@ -25,29 +25,19 @@ def start_late_report(
     path: str,
     checkpoint: str,
     lateness_seconds: int = 60,
+    arrival: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Write the late rows of ``events`` to ``path`` (one folder per batch)."""
-    maxima_path = f"{path}/_batch_max"
-    maxima: dict[int, int] = {}
-    for name in storage.list_names(spark, maxima_path):
-        if name.startswith("batch_id="):
-            for r in spark.read.parquet(f"{maxima_path}/{name}").collect():
-                if r["m"] is not None:
-                    maxima[int(name.split("=", 1)[1])] = int(r["m"])
+    """Write the late rows of ``events`` to ``path`` (one folder per batch).
+
+    ``arrival`` names the columns by which the rows of a micro-batch arrived one
+    after another; ``file_time`` is not written.
+    """
 
     def put(batch: DataFrame, batch_id: int) -> None:
-        earlier = [m for b, m in maxima.items() if b <= batch_id - 2]
         batch = batch.persist()
         try:
-            if earlier:
-                bound = max(earlier) - lateness_seconds * 1_000_000
-                late = batch.where(F.unix_micros("event_time") <= F.lit(bound))
-                late.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-            m = batch.agg(F.max(F.unix_micros("event_time")).alias("m"))
-            m.write.mode("overwrite").parquet(f"{maxima_path}/batch_id={batch_id}")
-            value = m.collect()[0]["m"]
-            if value is not None:
-                maxima[batch_id] = int(value)
+            judged = judged_by_place(batch, batch_id, f"{path}/_clock", arrival, lateness_seconds)
+            judged.filter("_late").drop("_late", "file_time", "is_blank").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -7,6 +7,7 @@ import pytest
 from clickguard.sources.json_files import click_file_stream
 from clickguard.streaming.counts import latest_updates, stream_window_counts, write_counts
 from clickguard.streaming.intake import start_file_intake, taken_in
+from clickguard.streaming.late import read_late_report, start_late_report
 from tests.test_streaming import FAR, T0, _counts, _local, _run, _write_file
 
 # The last file's first click is late although its window is still open; the blank file has a place too.
@@ -35,3 +36,13 @@ def test_counts_leave_out_late_clicks_of_open_windows(spark, mode, files_per_bat
     counts = counts if mode == "append" else latest_updates(counts)
     assert [(s - T0, n) for _, s, n in _counts(counts) if s < FAR - 100] == [(0, 2), (60, 1), (70, 1)]
     assert [r.line_number for r in spark.read.parquet(f"{folder}/intake/late/*").collect()] == [1]
+
+
+@pytest.mark.parametrize("files_per_batch", [2, None])
+def test_late_report_judges_file_by_file(spark, files_per_batch):
+    folder = _local(spark, "test_late_files")
+    _land(folder, FILES)
+    files = click_file_stream(spark, f"{folder}/landing", files_per_batch, with_arrival=True)
+    _run([start_late_report(spark, files, f"{folder}/late", f"{folder}/chk", arrival=("file_time", "file_path"))])
+    late = read_late_report(spark, f"{folder}/late", "file_path string")
+    assert [(r.file_path, r.line_number) for r in late.collect()] == [("f3.json", 1)]
