@@ -20,22 +20,25 @@ def window_counts(
     rule: DetectionRule = DEFAULT_RULE,
     time_column: str = "event_time",
     ip_column: str = "ip",
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rows per (ip, window) with the bot flag.
+    """Rows per (ip, window) with the bot flag, apart for each value of the columns ``by``.
 
     Events without a time fall in no window.  Every other event counts,
     repeats and all event types included.  Output columns are ``ip,
     num_of_requests, is_bot, window_start, window_end``; ``is_bot`` is true
-    when the count is strictly above ``rule.threshold``.
+    when the count is strictly above ``rule.threshold``; ``by`` comes first.
     """
     slide = rule.slide or rule.window
     return (
         events.groupBy(
+            *by,
             F.col(ip_column).alias("ip"),
             F.window(F.col(time_column), rule.window, slide).alias("window"),
         )
         .agg(F.count(F.lit(1)).alias("num_of_requests"))
         .select(
+            *by,
             "ip",
             "num_of_requests",
             (F.col("num_of_requests") > F.lit(rule.threshold)).alias("is_bot"),
