@@ -100,6 +100,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Write a small UTF-8 marker file; fails if it exists unless ``overwrite``."""
     fs, jpath = _fs_and_path(spark, path)
