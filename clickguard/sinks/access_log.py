@@ -91,7 +91,7 @@ class AccessLog:
 
     def _commit(self, placed: DataFrame, parts: list[str] | None, **options) -> None:
         properties = {"buckets": self._bucket_count()}
-        self.table.commit(placed.select(*_COLS, *_PARTS), parts, sort_by=_order(), cluster_by=[*_PARTS, "ip"], properties=properties, **options)
+        self.table.commit(placed.select(*_COLS, *_PARTS), parts, sort_by=_order(), cluster_by=[*_PARTS, *ACCESS_LOG_KEY], properties=properties, **options)
 
     def save(self, rows: DataFrame, mode: str = "errorifexists") -> bool:
         """Write ``rows`` as they are (no key collapse) with a Spark save mode.

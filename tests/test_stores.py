@@ -143,6 +143,16 @@ def test_log_files_are_ordered(spark, odd_dir):
         assert keys == sorted(keys), path
 
 
+def test_busy_address_is_written_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        log = AccessLog(spark, work_folder(spark, "access-log-busy"))
+        log.save(_log_rows(spark, [("10.0.0.1", "click", i, "/x", False) for i in range(4000)]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(log.scan().inputFiles()) > 1 and log.scan().count() == 4000
+
+
 def test_scan_keeps_years_above_9999(spark):
     log = AccessLog(spark, work_folder(spark, "access-log-years"))
     rows = spark.sql(
