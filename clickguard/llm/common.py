@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from clickguard.storage import work_folder
 
-BATCH_BYTES = 8 << 20
-"""Most bytes of one Arrow batch handed to Python, so that long texts cannot fill a worker."""
+BATCH_BYTES = 2 << 20
+"""Most bytes of one Arrow batch handed to Python.
+
+What a task makes of a batch may take many times its size, in every worker of an
+executor at once.
+"""
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 """The characters that separate words, for use inside a character class."""

@@ -43,8 +43,11 @@ def build(numbers: DataFrame) -> np.ndarray:
         for batch in batches:
             slices, at = batch["slice"].to_numpy(), batch["at"].to_numpy()
             for n in np.unique(slices).tolist():
-                found.setdefault(n, np.zeros(width, dtype=bool))[at[slices == n]] = True
-        packed = [np.packbits(marks).tobytes() for marks in found.values()]
+                # One task may get every slice, so the marks are kept as bits.
+                marks = found.setdefault(n, np.zeros(width // 8, dtype=np.uint8))
+                here = at[slices == n]
+                np.bitwise_or.at(marks, here >> 3, (128 >> (here & 7)).astype(np.uint8))
+        packed = [marks.tobytes() for marks in found.values()]
         yield pa.record_batch([pa.array(list(found), pa.int32()), pa.array(packed, pa.binary())], ["slice", "bits"])
 
     out = np.zeros((SLICES, width // 8), dtype=np.uint8)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickguard.llm import components, fingerprints, jaccard, language, licenses, mixing, packing, preferences, quality, token_files, vectors
+from clickguard.llm import components, fingerprints, jaccard, language, licenses, membership, mixing, packing, preferences, quality, token_files, vectors
 from clickguard.llm.tokens import TextEncoder, read_definition
 from clickguard.storage import work_folder
 
@@ -347,3 +347,9 @@ def test_long_text_of_license_words_takes_little_memory():
 
 def test_no_files(spark):
     assert licenses.scan(spark.createDataFrame([], "path string, text string")).isEmpty()
+
+
+def test_membership_filter_holds_every_number(spark):
+    numbers = membership.build(spark.range(0, 60000, 3))
+    assert membership.may_contain(numbers, np.arange(0, 60000, 3)).all()
+    assert membership.may_contain(numbers, np.arange(1, 60000, 3)).mean() < 0.1
