@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def printed_blocks(rows: DataFrame) -> DataFrame:
+    """The lines that show ``rows``, many to a compressed ``block``, as the driver has to get them all."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = "".join(f"{line}\n" for line in batch["line"].to_pylist())
+            yield pa.record_batch([pa.array([zlib.compress(text.encode())], pa.binary())], ["block"])
+
+    cells = [F.coalesce(rows[c].cast("string"), F.lit("None")) for c in rows.columns]
+    return rows.select(F.concat_ws(" | ", *cells).alias("line")).mapInArrow(packed, "block binary")
+
+
+def block_text(block: bytes) -> str:
+    return zlib.decompress(block).decode()
+
+
 def preview(
     sdf: DataFrame,
     output_mode: str = "update",
@@ -16,7 +37,8 @@ def preview(
 ) -> StreamingQuery:
     """Print all rows of each micro-batch untruncated and return the running query.
 
-    Rows are fetched one partition at a time, so the driver never holds a batch.
+    All tasks make their lines at once.  The driver then fetches them one
+    partition at a time, so it never holds a batch.
     Waits ``timeout_seconds`` (forever when None) but never stops the query
     itself.  ``capture_path`` additionally writes every printed batch to a
     Parquet folder partitioned by batch id so that a run can be audited later.
@@ -26,13 +48,16 @@ def preview(
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               "-------------------------------------------")
         batch = batch.persist()
+        blocks = printed_blocks(batch).persist()
         try:
+            blocks.count()  # fetching alone would run one task after another
             print(*batch.columns, sep=" | ")
-            for row in batch.toLocalIterator():
-                print(*row, sep=" | ")
+            for row in blocks.toLocalIterator():
+                print(block_text(row.block), end="")
             if capture_path is not None:
                 batch.write.mode("overwrite").parquet(f"{capture_path}/batch_id={batch_id}")
         finally:
+            blocks.unpersist()
             batch.unpersist()
 
     w = sdf.writeStream.outputMode(output_mode).foreachBatch(show)

@@ -8,6 +8,7 @@ from clickguard.operators.tagging import tag_with_history
 from clickguard.operators.detection import detections
 from clickguard.sinks.access_log import AccessLog
 from clickguard.sinks.ban_list import BanList
+from clickguard.sinks.console import block_text, preview, printed_blocks
 from clickguard.sources.json_files import click_file_stream, read_click_files
 from clickguard.schemas import MESSAGE_SCHEMA
 from clickguard.sinks.versioned import TableExistsError
@@ -125,6 +126,22 @@ def test_update_mode_keeps_latest(spark):
     assert [(r.num_of_requests, r.is_bot) for r in final] == [(24, True)]
 
 
+def test_preview_prints_every_row_whole(spark, capsys):
+    folder = work_folder(spark, "preview")
+    rows = spark.range(5000).selectExpr("concat('https://shop.example/', repeat('long/', 20), id) url", "timestamp_seconds(id) at", "if(id = 7, null, id) n")
+    rows.write.parquet(f"{folder}/in")
+    query = preview(spark.readStream.schema(rows.schema).parquet(f"{folder}/in"), "append", checkpoint=f"{folder}/chk", capture_path=f"{folder}/out", wait=False)
+    _run([query])
+    printed = capsys.readouterr().out.splitlines()
+    want = [f"https://shop.example/{'long/' * 20}{i} | 1970-01-01 {i // 3600:02d}:{i // 60 % 60:02d}:{i % 60:02d} | {None if i == 7 else i}" for i in range(5000)]
+    assert printed[1] == "Batch: 0" and printed[3] == "url | at | n" and sorted(printed[4:]) == sorted(want)
+    assert spark.read.parquet(f"{folder}/out").count() == 5000
+    # The driver gets far less than the text itself.
+    blocks = [r.block for r in printed_blocks(rows).collect()]
+    assert sorted("".join(map(block_text, blocks)).splitlines()) == sorted(want)
+    assert sum(map(len, blocks)) * 5 < sum(map(len, want))
+
+
 def test_access_log_stream_replay(spark):
     folder = _local(spark, "test_log_stream")
     schema = "ip string, event_type string, event_time timestamp, url string, is_bot boolean"
