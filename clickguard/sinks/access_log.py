@@ -3,10 +3,11 @@
 Stored as a versioned Parquet table in folders by UTC event date and by a hash
 of the address, files ordered by ``ip``, ``event_time`` descending and ``url``.
 Looking up an address opens one folder per date, and there the blocks whose
-range of addresses includes it.  An upsert rewrites only the folders its batch
+range of addresses includes it.  An upsert changes only the folders its batch
 touches: stored rows whose key is not in the batch are kept, batch rows replace
-the rest.  Rows with a null key field cannot be stored and go to a rejects
-folder instead.
+the rest.  Small folders are rewritten for that, and large ones get the batch as
+an addition, merged later.  Rows with a null key field cannot be stored and go
+to a rejects folder instead.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ class AccessLog:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.table = VersionedTable(spark, path, _PARTS)
+        self.table = VersionedTable(spark, path, _PARTS, key=ACCESS_LOG_KEY)
         self.buckets = buckets
 
     # -- table lifecycle --------------------------------------------------
@@ -182,11 +183,12 @@ class AccessLog:
                 tag = "full" if batch_id is None else str(batch_id)
                 rejected.write.mode("overwrite").parquet(f"{rejects_path}/batch={tag}")
             touched = _part_names(batch)
+            grown = self.table.growing(touched)
             merged = batch
-            if self.table.exists():
-                old = self.table.read(touched, keep_partition=True)
+            if self.table.exists() and (rewritten := sorted(set(touched) - set(grown))):
+                old = self.table.read(rewritten, keep_partition=True)
                 merged = old.join(batch.select(*ACCESS_LOG_KEY), list(ACCESS_LOG_KEY), "left_anti").unionByName(batch)
-            self._commit(merged, touched, writer=writer, batch_id=batch_id)
+            self._commit(merged, touched, writer=writer, batch_id=batch_id, add_to=grown)
         finally:
             batch.unpersist()
             rows.unpersist()

@@ -188,6 +188,29 @@ def test_upsert_of_one_address_rewrites_one_folder(spark):
     assert not exists(spark, log.table._part_dir(gone, before[gone])) and exists(spark, log.table._part_dir(gone, after[gone]))
 
 
+def test_batches_are_added_to_large_folders(spark):
+    log = AccessLog(spark, work_folder(spark, "access-log-additions"))
+    log.table.small_bytes = log.table.grace_seconds = 0
+    stored = [("a", "click", i, f"/{i * 7919}", False) for i in range(3000)]
+    log.save(_log_rows(spark, [*stored, stored[9], (None, "click", 5, "/x", False)]))
+    want = {r[2:4]: r for r in stored}
+    written = []
+    for n in range(8):
+        batch = [("a", "view", i, f"/{i * 7919}", n % 2 == 0) for i in range(n * 250, n * 250 + 500)]
+        want |= {r[2:4]: r for r in batch}
+        log.upsert(_log_rows(spark, batch), batch_id=n, writer="t")
+        newest = max(log.table._folders(log.table.manifest()), key=lambda f: int(f[1].split("_")[0]))
+        written.append(spark.read.parquet(log.table._part_dir(*newest)).count())
+        expected = [(ip, kind, t * 1_000_000, url, bot) for ip, kind, t, url, bot in want.values()]
+        assert _content(log.scan("a").distinct()) == sorted(expected, key=repr)
+    # Most batches are written alone; now and then one merges what was added.
+    assert written[0] == 500 and max(written) >= 3000 and written.count(500) > 5
+    assert log.scan().where("ip IS NULL").count() == 1
+    assert log.scan("a", start=ts(100), end=ts(200)).count() == 100
+    folders = log.table._folders(log.table.manifest())
+    assert all(exists(spark, log.table._part_dir(*f)) for f in folders)
+
+
 def test_reflag_rewrites_only_folders_whose_flags_change(spark):
     log = AccessLog(spark, work_folder(spark, "access-log-reflag"))
     log.save(_log_rows(spark, [("a", "click", 100, "/x", False), ("a", "click", 90000, "/x", None), ("b", None, 100, "/x", False)]))
