@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.common import bounded_batches
-from clickguard.llm.tokens import encoder
+from clickguard.llm.tokens import CACHED_UNITS, encoder
 
 SEQUENCE = 2048
 GROUP_TOKENS = 1 << 20
@@ -72,21 +72,23 @@ def place(lengths: np.ndarray, size: int = SEQUENCE, linear: float = LINEAR, qua
     return pieces
 
 
-def pack(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, size: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, size: int = SEQUENCE, words: int = CACHED_UNITS) -> DataFrame:
     """Tokenise and pack every document, each followed by ``end_id``.
 
-    ``tokenizer`` is the tokenizer's definition.  Returns one row per piece:
-    ``key``, ``start`` and ``length`` in the document's ids, ``ids`` as
-    little-endian 32-bit integers, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in that sequence.  Null texts count as empty; null and repeated
-    keys are packed like any other.
+    ``tokenizer`` is the tokenizer's definition.  Each worker remembers the ids
+    of up to ``words`` words; fewer take less memory and more time.
+
+    Returns one row per piece: ``key``, ``start`` and ``length`` in the
+    document's ids, ``ids`` as little-endian 32-bit integers, ``doc_tokens``,
+    ``sequence_id`` and ``offset`` in that sequence.  Null texts count as empty;
+    null and repeated keys are packed like any other.
     """
     bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     kind = docs.schema[key].dataType
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        encode = encoder(shared.value, words).encode
         next_id = TaskContext.get().partitionId() << 33
         keys, ids, held, key_type = [], [], 0, None
 

@@ -15,7 +15,7 @@ SEGMENT = 1 << 20
 """Characters of a long text that are encoded at a time."""
 
 CACHED_UNITS = 2_000_000
-"""Most words whose ids a worker remembers; beyond that it forgets those it met last."""
+"""Most words whose ids a worker remembers, at about 180 bytes each; beyond that it forgets those it met last."""
 
 _SPACE_RUN = re.compile(r"\s ")
 
@@ -53,13 +53,15 @@ class TextEncoder:
     may be encoded word by word, each with the space before it.  Most words
     repeat, which makes this several times faster than encoding whole texts.
     A special token's string in a text gives that token, as it does in the
-    library.
+    library.  ``words`` is how many are remembered; it changes time and memory,
+    never the ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, words: int = CACHED_UNITS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self._words = words
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("u2" if self.vocabulary <= 1 << 16 else "u4")
@@ -86,9 +88,9 @@ class TextEncoder:
             yield np.frombuffer(b"".join(map(self._segment, _segments(text or ""))), dtype=self.dtype)
 
     def _segment(self, text: str) -> bytes:
-        if len(self._after_space) + len(self._whole) > CACHED_UNITS:
+        if len(self._after_space) + len(self._whole) > self._words:
             # Frequent words were met early.
-            self._after_space = dict(islice(self._after_space.items(), CACHED_UNITS // 2))
+            self._after_space = dict(islice(self._after_space.items(), self._words // 2))
             self._whole = {}
         if _SPACE_RUN.search(text):
             first, rest = _units(text), []
@@ -107,15 +109,15 @@ class TextEncoder:
         return b"".join(found)
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[tuple[int, int], TextEncoder] = {}
 
 
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, words: int = CACHED_UNITS) -> TextEncoder:
     """The worker's encoder for a tokenizer definition; kept between tasks."""
-    key = hash(definition)
+    key = hash(definition), words
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(definition)
+        _ENCODERS[key] = TextEncoder(definition, words)
     return _ENCODERS[key]
 
 

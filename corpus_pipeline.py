@@ -20,6 +20,9 @@ from clickguard.sources.tables import read_table
 LEAST_CONFIDENCE = 0.5
 """Documents whose language is less certain are left out."""
 
+REMEMBERED_WORDS = 250_000
+"""Words whose ids a worker keeps while packing, as the earlier stages leave little of an executor's memory."""
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble the trusted ones of the table ``labels``."""
@@ -48,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, placed in training sequences."""
-    return packing.pack(docs, "doc_id", "text", plans.tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return packing.pack(docs, "doc_id", "text", plans.tokenizer_file("byte_bpe_50k.json"), end_id=1, words=REMEMBERED_WORDS)
 
 
 STAGES = [

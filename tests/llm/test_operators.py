@@ -47,6 +47,20 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     assert [list(x) for x in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+def test_an_encoder_that_remembers_few_words_gives_the_same_ids_in_less_memory():
+    texts = [" ".join(f"{a}{b}" for b in range(i, i + 500)) for a in ("ba", "ke") for i in range(0, 30_000, 500)]
+    ids, taken = {}, {}
+    for words in (2_000, 1_000_000):
+        encoder = TextEncoder(tokenizer("byte_bpe_50k.json"), words)
+        tracemalloc.start()
+        ids[words] = [x.tobytes() for x in encoder.encode(texts)]
+        held = sum(map(len, ids[words]))
+        taken[words] = tracemalloc.get_traced_memory()[0] - held
+        tracemalloc.stop()
+    assert ids[2_000] == ids[1_000_000]
+    assert taken[2_000] * 5 < taken[1_000_000]
+
+
 def test_packing_places_every_token_once(odd_docs):
     rows = packing.pack(odd_docs, "doc_id", "text", tokenizer("byte_bpe_50k.json"), end_id=1, size=256).collect()
     encoder = TextEncoder(tokenizer("byte_bpe_50k.json"))
